@@ -30,6 +30,11 @@ def build_session(master: str | None = None, app_name: str = "tripcast",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
+    # Iterative fits checkpoint often; let Spark delete checkpoint files it no longer references.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room for cached state.
+        builder = builder.config("spark.driver.memory", "12g")
     spark = builder.getOrCreate()
     apply_settings(spark)
     return spark
