@@ -29,6 +29,7 @@ into the session's checkpoint folder every few rounds to cut lineage.
 from __future__ import annotations
 
 import json
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -296,20 +297,52 @@ def _route(state: DataFrame, table: dict[int, Split | None], nodes: int, models:
     return state.withColumn("node", F.expr(f"node * 2 + {step}"))
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Temporarily change session settings (restored on exit)."""
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# The histogram of a level has at most models x nodes x features x bins rows,
+# however large the table: one reduce partition holds it, and the per-round
+# jobs skip adaptive re-planning, which costs more than it saves here.
+LOOP_SETTINGS = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+
+
 def train_lockstep(rows: DataFrame, bins: FeatureBins, params: list[BoostParams],
-                   label: str = "label", checkpoint_every: int = 10,
+                   label: str = "label", checkpoint_every: int = 1,
                    on_round=None) -> list[BoostedModel]:
     """Train one model per entry of ``params``; ``rows`` carries ``model_id`` (0-based).
 
     A row that trains several models appears once per model. Returns the models
     in ``params`` order.
     """
-    spark = rows.sparkSession
+    state = _initial_state(rows, bins, label)
+    with _settings(rows.sparkSession, LOOP_SETTINGS):
+        return _boost(state, bins, params, checkpoint_every, on_round)
+
+
+def _initial_state(rows: DataFrame, bins: FeatureBins, label: str) -> DataFrame:
+    """Rows with equal (model, bins) merged into one row with their count and label sum."""
+    binned = bins.binned(rows).select("model_id", F.col(label).cast("double").alias("_y"), "_bins")
+    return (binned.groupBy("model_id", "_bins")
+            .agg(F.count(F.lit(1)).cast("double").alias("_n"), F.sum("_y").alias("_sy")))
+
+
+def _boost(state: DataFrame, bins: FeatureBins, params: list[BoostParams], checkpoint_every: int,
+           on_round) -> list[BoostedModel]:
     m = len(params)
     width = max(bins.n_bins(j) for j in range(len(bins.names))) + 1
-    binned = bins.binned(rows).select("model_id", F.col(label).cast("double").alias("_y"), "_bins")
-    state = (binned.groupBy("model_id", "_bins")
-             .agg(F.count(F.lit(1)).cast("double").alias("_n"), F.sum("_y").alias("_sy")))
     sums = {r["model_id"]: (r["n"], r["sy"]) for r in
             state.groupBy("model_id").agg(F.sum("_n").alias("n"), F.sum("_sy").alias("sy")).collect()}
     base = [sums[i][1] / sums[i][0] for i in range(m)]

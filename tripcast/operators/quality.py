@@ -96,3 +96,22 @@ def model_input_problems(rows: DataFrame) -> DataFrame:
     problems = F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
     return rows.select("Order_ID", (F.size(problems) == 0).alias("is_valid"),
                        problems.alias("problems"))
+
+
+MODEL_INPUT_VALIDATION_SQL = """
+WITH checks AS (
+  SELECT Order_ID, list_sort(list_filter([
+      CASE WHEN Distance_km IS NULL OR isnan(Distance_km) THEN 'distance_missing' END,
+      CASE WHEN NOT (Distance_km IS NULL OR isnan(Distance_km)) AND Distance_km <= 0 THEN 'distance_not_positive' END,
+      CASE WHEN Delivery_Time_min IS NULL THEN 'target_missing' END,
+      CASE WHEN Delivery_Time_min <= 0 OR Delivery_Time_min > 300 THEN 'target_out_of_range' END,
+      CASE WHEN Courier_Experience_yrs < 0 THEN 'experience_out_of_range' END,
+      CASE WHEN Weather NOT IN ('Clear', 'Rainy', 'Windy', 'Foggy', 'Snowy') THEN 'unknown_weather' END,
+      CASE WHEN Traffic_Level NOT IN ('Low', 'Medium', 'High') THEN 'unknown_traffic' END,
+      CASE WHEN Time_of_Day NOT IN ('Morning', 'Afternoon', 'Evening', 'Night') THEN 'unknown_time_of_day' END,
+      CASE WHEN Vehicle_Type NOT IN ('Bike', 'Scooter', 'Car') THEN 'unknown_vehicle' END
+    ], lambda x: x IS NOT NULL)) AS problems
+  FROM delivery_times
+)
+SELECT Order_ID, len(problems) = 0 AS is_valid, problems FROM checks
+"""

@@ -30,6 +30,7 @@ def build_session(master: str | None = None, app_name: str = "tripcast",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     # Iterative fits checkpoint often; let Spark delete checkpoint files it no longer references.
     builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if master and master.startswith("local"):
