@@ -218,26 +218,23 @@ def _best_for_node(g, n, bins: FeatureBins, l2, min_rows):
 def _best_symmetric(g, n, bins: FeatureBins, l2, min_rows):
     """g, n: arrays [node, feature, bin+1]; one numeric threshold shared by all nodes.
 
-    Missing values sit below every value, so they always go left.
+    Missing values sort below every value: the null bin is the lowest position,
+    so it can be cut off from the smallest values but never goes right.
     """
     best = (-np.inf, None)
     for j in range(len(bins.names)):
         k = bins.n_bins(j)
-        gh = g[:, j, 1:k + 1].copy()
-        nh = n[:, j, 1:k + 1].copy()
-        gh[:, 0] += g[:, j, 0]
-        nh[:, 0] += n[:, j, 0]
+        gh = g[:, j, :k + 1]   # position 0 is the null bin, then bins 0..k-1
+        nh = n[:, j, :k + 1]
         G, N = gh.sum(axis=1, keepdims=True), nh.sum(axis=1, keepdims=True)
         gl, nl = np.cumsum(gh, axis=1)[:, :-1], np.cumsum(nh, axis=1)[:, :-1]
-        if gl.shape[1] == 0:
-            continue
         gr, nr = G - gl, N - nl
         gain = (_score(gl, nl, l2) + _score(gr, nr, l2)).sum(axis=0) - _score(G, N, l2).sum()
         moves = ((nl >= min_rows) & (nr >= min_rows)).any(axis=0)
         gain = np.where(moves, gain, -np.inf)
-        t = int(np.argmax(gain))
-        if gain[t] > best[0]:
-            best = (float(gain[t]), Split(j, list(range(t + 1, k))))
+        p = int(np.argmax(gain))
+        if gain[p] > best[0]:
+            best = (float(gain[p]), Split(j, list(range(p, k))))
     return best
 
 

@@ -141,11 +141,13 @@ def _test_predictions(s: Session, name: str) -> DataFrame:
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model scored on its own train and test input; one table written per model and set."""
     s = modelling_session(spark, tables_dir)
+    path = f"{s.out_dir}/predictions"
     for name in MODEL_NAMES:
-        p = prediction_rows(s, name)
-        p.write.mode("overwrite").partitionBy("dataset").parquet(f"{s.out_dir}/predictions/{name}")
-    return spark.read.parquet(*[f"{s.out_dir}/predictions/{n}" for n in MODEL_NAMES]) \
-        .select("model", "dataset", KEY, "y_true", "y_pred")
+        # Each model replaces only its own (model, dataset) folders.
+        (prediction_rows(s, name).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("model", "dataset").parquet(path))
+    return spark.read.parquet(path).select("model", "dataset", KEY, "y_true", "y_pred")
 
 
 # ---------------------------------------------------------------- error tables
