@@ -18,23 +18,24 @@ Distributed plan. Features are binned once (quantile borders from
 sum; for squared error this is exact, and it bounds the state by the number of
 distinct bin vectors however many rows the table has. Several models (for
 example the five cross-validation fits and the final fit) are trained in
-lockstep: a row enters each model it trains, and every level of every model
-is one grouped aggregate of residual sums per (model, node, feature, bin).
-Only that histogram, whose size is models x nodes x features x bins, reaches
-the driver, which picks the splits; the split table is broadcast back (its
-size is bounded the same way). State is cached per round and checkpointed
-into the session's checkpoint folder every few rounds to cut lineage.
+lockstep: a row enters each model it trains. The state is cached as one NumPy
+block per partition; every tree level is one job in which each partition
+counts its residual sums per (model, node, feature, bin) with ``np.bincount``
+and ``treeReduce`` adds the partition histograms, as MLlib aggregates its tree
+statistics. Only that histogram (models x nodes x features x bins) reaches the
+driver, which picks the splits and ships the small split arrays back in the
+task closures. A reliable checkpoint every few rounds cuts the lineage.
+Scoring evaluates the trees per Arrow batch with vectorised NumPy.
 """
 
 from __future__ import annotations
 
 import json
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -240,22 +241,6 @@ def _best_symmetric(g, n, bins: FeatureBins, l2, min_rows):
 
 # ---------------------------------------------------------------- training loop
 
-def goes_right_sql(split: Split, bins_col: str = "_bins") -> str:
-    """SQL test of whether a row's bin sends it right at ``split``."""
-    b = f"element_at({bins_col}, {split.feature + 1})"
-    values = sorted(v for v in split.right_bins if v != NULL_BIN)
-    null_right = NULL_BIN in split.right_bins
-    if values and values == list(range(values[0], values[-1] + 1)):
-        test = f"({b} >= {values[0]} AND {b} <= {values[-1]})"
-    elif values:
-        test = f"array_contains(array({', '.join(str(v) for v in values)}), {b})"
-    else:
-        test = "false"
-    if null_right:
-        test = f"({test} OR {b} = {NULL_BIN})"
-    return test
-
-
 def split_arrays(table: dict[int, Split | None], size: int) -> tuple[list[int], list[int], list[int]]:
     """Feature, right-bin bit mask and null-goes-right flag per slot (-1 feature: no split)."""
     feat, mask, null_right = [-1] * size, [0] * size, [0] * size
@@ -273,60 +258,15 @@ def split_arrays(table: dict[int, Split | None], size: int) -> tuple[list[int],
     return feat, mask, null_right
 
 
-def _int_array(values: list[int], suffix: str = "") -> str:
-    return "array(" + ", ".join(f"{v}{suffix}" for v in values) + ")"
-
-
-def route_sql(feat: list[int], mask: list[int], null_right: list[int], slot: str,
-              bins_col: str = "_bins") -> str:
-    """1 when the row goes right. The split table enters as array literals, so the
-    generated code is the same for every round and is compiled once."""
-    f = f"element_at({_int_array(feat)}, {slot} + 1)"
-    b = f"element_at({bins_col}, {f} + 1)"
-    return (f"CASE WHEN {f} < 0 THEN 0 "
-            f"WHEN {b} = {NULL_BIN} THEN element_at({_int_array(null_right)}, {slot} + 1) "
-            f"ELSE CAST(shiftright(element_at({_int_array(mask, 'L')}, {slot} + 1), {b}) & 1L AS INT) END")
-
-
-def _route(state: DataFrame, table: dict[int, Split | None], nodes: int, models: int) -> DataFrame:
-    feat, mask, null_right = split_arrays(table, models * nodes)
-    step = route_sql(feat, mask, null_right, f"model_id * {nodes} + node")
-    return state.withColumn("node", F.expr(f"node * 2 + {step}"))
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]):
-    """Temporarily change session settings (restored on exit)."""
-    old = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-# The histogram of a level has at most models x nodes x features x bins rows,
-# however large the table: one reduce partition holds it, and the per-round
-# jobs skip adaptive re-planning, which costs more than it saves here.
-LOOP_SETTINGS = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
-
-
 def train_lockstep(rows: DataFrame, bins: FeatureBins, params: list[BoostParams],
-                   label: str = "label", checkpoint_every: int = 1,
+                   label: str = "label", checkpoint_every: int = 25,
                    on_round=None) -> list[BoostedModel]:
     """Train one model per entry of ``params``; ``rows`` carries ``model_id`` (0-based).
 
     A row that trains several models appears once per model. Returns the models
     in ``params`` order.
     """
-    state = _initial_state(rows, bins, label)
-    with _settings(rows.sparkSession, LOOP_SETTINGS):
-        return _boost(state, bins, params, checkpoint_every, on_round)
+    return _boost(_initial_state(rows, bins, label), bins, params, checkpoint_every, on_round)
 
 
 def _initial_state(rows: DataFrame, bins: FeatureBins, label: str) -> DataFrame:
@@ -336,106 +276,137 @@ def _initial_state(rows: DataFrame, bins: FeatureBins, label: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("_n"), F.sum("_y").alias("_sy")))
 
 
+class _Block:
+    """One partition of the training state as NumPy arrays."""
+
+    def __init__(self, model, bins, n, sy, f):
+        self.model, self.bins, self.n, self.sy, self.f = model, bins, n, sy, f
+
+
+def _to_blocks(rows, base):
+    rows = list(rows)
+    if not rows:
+        return []
+    model = np.array([r[0] for r in rows], dtype=np.int64)
+    bins = np.array([r[1] for r in rows], dtype=np.int64)
+    n = np.array([r[2] for r in rows], dtype=float)
+    sy = np.array([r[3] for r in rows], dtype=float)
+    return [_Block(model, bins, n, sy, np.asarray(base, dtype=float)[model])]
+
+
+def _nodes(block, levels):
+    """Node of every row after the given levels of split arrays (feature, mask, null-right)."""
+    node = np.zeros(len(block.model), dtype=np.int64)
+    rows = np.arange(len(node))
+    for nodes, feat, mask, null_right in levels:
+        slot = block.model * nodes + node
+        f = feat[slot]
+        has = f >= 0
+        b = block.bins[rows, np.where(has, f, 0)]
+        bit = (np.right_shift(mask[slot], np.clip(b, 0, 62)) & 1).astype(bool)
+        right = has & np.where(b == NULL_BIN, null_right[slot].astype(bool), bit)
+        node = node * 2 + right
+    return node
+
+
+def _block_histogram(block, levels, models, nodes, width):
+    node = _nodes(block, levels)
+    g = block.sy - block.n * block.f
+    features = block.bins.shape[1]
+    base = ((block.model * nodes + node) * features)[:, None] + np.arange(features)[None, :]
+    idx = (base * width + block.bins + 1).ravel()
+    size = models * nodes * features * width
+    return (np.bincount(idx, weights=np.repeat(g, features), minlength=size),
+            np.bincount(idx, weights=np.repeat(block.n, features), minlength=size))
+
+
+def _add(a, b):
+    return a[0] + b[0], a[1] + b[1]
+
+
 def _boost(state: DataFrame, bins: FeatureBins, params: list[BoostParams], checkpoint_every: int,
            on_round) -> list[BoostedModel]:
+    """Level-wise training over cached NumPy blocks of the state.
+
+    Every level is one job: each partition bins its residual sums with
+    ``np.bincount`` and ``treeReduce`` adds the partition histograms, the way
+    MLlib aggregates tree statistics. State blocks carry the current
+    prediction; each round maps them to new cached blocks, and a reliable
+    checkpoint every few rounds cuts the lineage.
+    """
     m = len(params)
     width = max(bins.n_bins(j) for j in range(len(bins.names))) + 1
+    features = len(bins.names)
     sums = {r["model_id"]: (r["n"], r["sy"]) for r in
             state.groupBy("model_id").agg(F.sum("_n").alias("n"), F.sum("_sy").alias("sy")).collect()}
     base = [sums[i][1] / sums[i][0] for i in range(m)]
-    base_col = F.expr(f"element_at(array({', '.join(repr(b) + 'D' for b in base)}), model_id + 1)")
-    state = state.withColumn("_f", base_col).withColumn("node", F.lit(0))
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = state.select("model_id", "_bins", "_n", "_sy").rdd \
+        .mapPartitions(lambda it: _to_blocks(it, base)).persist(StorageLevel.MEMORY_AND_DISK)
     models = [BoostedModel(base[i], [], bins, params[i]) for i in range(m)]
-    # States of the current window stay cached until a reliable checkpoint of
-    # the newest one cuts the lineage; then the whole window is released at
-    # once. (Releasing a cached state that later cached states depend on makes
-    # Spark re-plan those and drop their cached data.)
-    window = [state]
-    max_rounds = max(p.rounds for p in params)
-    max_depth = max(p.depth for p in params)
-    for r in range(max_rounds):
+    previous = None
+    depth = max(2, int(np.ceil(np.log2(max(2, blocks.getNumPartitions())))))
+    for r in range(max(p.rounds for p in params)):
         active = [i for i in range(m) if r < params[i].rounds]
-        levels = max(params[i].depth for i in active)
+        n_levels = max(params[i].depth for i in active)
         trees = {i: Tree([], [], [], []) for i in active}
-        level_state = state
-        for d in range(levels):
+        levels = []
+        for d in range(n_levels):
+            nodes = 1 << d
             growing = [i for i in active if d < params[i].depth]
-            hist = _histogram(level_state, bins, growing, width, 1 << d)
+            lv = list(levels)
+            g_flat, n_flat = blocks.map(
+                lambda b, lv=lv, nodes=nodes: _block_histogram(b, lv, m, nodes, width)
+            ).treeReduce(_add, depth=depth)
+            g_all = g_flat.reshape(m, nodes, features, width)
+            n_all = n_flat.reshape(m, nodes, features, width)
             table: dict[int, Split | None] = {}
             for i in growing:
                 p = params[i]
-                g_all, n_all = hist[i]
-                trees[i].covers.append([float(x) for x in n_all[:, 0, :].sum(axis=1)])
+                trees[i].covers.append([float(x) for x in n_all[i, :, 0, :].sum(axis=1)])
                 if p.symmetric:
-                    gain, split = _best_symmetric(g_all, n_all, bins, p.l2, p.min_rows)
-                    level = [split] * (1 << d)
-                    gains = [gain if split is not None else 0.0] * (1 << d)
+                    gain, split = _best_symmetric(g_all[i], n_all[i], bins, p.l2, p.min_rows)
+                    level = [split] * nodes
+                    gains = [gain if split is not None else 0.0] * nodes
                 else:
-                    found = [_best_for_node(g_all[k], n_all[k], bins, p.l2, p.min_rows)
-                             for k in range(1 << d)]
+                    found = [_best_for_node(g_all[i, k], n_all[i, k], bins, p.l2, p.min_rows)
+                             for k in range(nodes)]
                     level = [sp for _, sp in found]
                     gains = [g if sp is not None else 0.0 for g, sp in found]
                 trees[i].splits.append(level)
-                trees[i].gains.append([float(g) for g in gains])
-                table.update({i * (1 << d) + k: sp for k, sp in enumerate(level)})
+                trees[i].gains.append([float(x) for x in gains])
+                table.update({i * nodes + k: sp for k, sp in enumerate(level)})
                 if d == p.depth - 1:
-                    _leaf_values(trees[i], g_all, n_all, p)
-            # Rows of models without a split here (shallower or finished) go left.
-            level_state = _route(level_state, table, 1 << d, m)
+                    _leaf_values(trees[i], g_all[i], n_all[i], p)
+            feat, mask, null_right = split_arrays(table, m * nodes)
+            levels.append((nodes, np.array(feat, dtype=np.int64), np.array(mask, dtype=np.int64),
+                           np.array(null_right, dtype=np.int64)))
         for i in active:
             models[i].trees.append(trees[i])
-        # A shallower model's leaf k was routed left for the remaining levels.
-        # Leaf values as one array literal indexed by (model, node).
-        slots = 1 << levels
-        flat = [0.0] * (m * slots)
+        slots = 1 << n_levels
+        flat = np.zeros(m * slots)
         for i in active:
             for k, v in enumerate(trees[i].values):
-                flat[i * slots + (k << (levels - params[i].depth))] = float(v)
-        step = F.expr(f"element_at(array({', '.join(repr(v) + 'D' for v in flat)}), "
-                      f"model_id * {slots} + node + 1)")
-        nxt = level_state.select("model_id", "_bins", "_n", "_sy", (F.col("_f") + step).alias("_f"),
-                                 F.lit(0).alias("node"))
-        if (r + 1) % checkpoint_every == 0 or r + 1 == max_rounds:
-            nxt = nxt.checkpoint(eager=True)
-            for df in window:
-                df.unpersist()
-            window = []
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            window.append(nxt)
-        state = nxt
+                flat[i * slots + (k << (n_levels - params[i].depth))] = float(v)
+
+        def step(b, lv=list(levels), flat=flat, slots=slots):
+            leaf = _nodes(b, lv)
+            return _Block(b.model, b.bins, b.n, b.sy, b.f + flat[b.model * slots + leaf])
+
+        nxt = blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+        if (r + 1) % checkpoint_every == 0:
+            nxt.checkpoint()
+            nxt.count()
+        if previous is not None:
+            previous.unpersist()
+        previous, blocks = blocks, nxt
         if on_round is not None:
             on_round(r, models)
-    for df in window:
-        df.unpersist()
+    for rdd in (previous, blocks):
+        if rdd is not None:
+            rdd.unpersist()
     return models
 
 
-def _histogram(state: DataFrame, bins: FeatureBins, growing: list[int], width: int, nodes: int):
-    """Residual sums and counts per (model, node, feature, bin), gathered as arrays."""
-    per_feature = F.array(*[F.struct(F.lit(j).alias("feature"),
-                                     F.element_at(F.col("_bins"), j + 1).alias("bin"))
-                            for j in range(len(bins.names))])
-    resid = F.col("_sy") - F.col("_n") * F.col("_f")
-    table = (state.where(F.col("model_id").isin(growing))
-             .select("model_id", "node", resid.alias("_g"), "_n", F.inline(per_feature))
-             .groupBy("model_id", "node", "feature", "bin")
-             .agg(F.sum("_g").alias("g"), F.sum("_n").alias("n"))
-             .toArrow())
-    cols = {name: table.column(name).to_numpy() for name in ("model_id", "node", "feature", "bin", "g", "n")}
-    out = {}
-    for i in growing:
-        g = np.zeros((nodes, len(bins.names), width))
-        n = np.zeros((nodes, len(bins.names), width))
-        sel = cols["model_id"] == i
-        idx = (cols["node"][sel], cols["feature"][sel], cols["bin"][sel] + 1)
-        np.add.at(g, idx, cols["g"][sel])
-        np.add.at(n, idx, cols["n"][sel])
-        out[i] = (g, n)
-    return out
-
-
 def _leaf_values(tree: Tree, g_all, n_all, p: BoostParams) -> None:
     """Leaf sums follow from the last level's histogram and its chosen splits."""
     last = tree.splits[-1]
@@ -461,28 +432,54 @@ def _leaf_values(tree: Tree, g_all, n_all, p: BoostParams) -> None:
 
 # ---------------------------------------------------------------- scoring
 
-def leaf_index_sql(tree: Tree, bins_col: str = "_bins") -> str:
-    """SQL expression of the leaf a row reaches in ``tree``."""
-    node = "0"
-    for d, level in enumerate(tree.splits):
+class _Rows:
+    """Binned rows of one batch, shaped like a training block of a single model."""
+
+    def __init__(self, bins):
+        self.bins = bins
+        self.model = np.zeros(len(bins), dtype=np.int64)
+
+
+def tree_levels(tree: Tree) -> list[tuple]:
+    out = []
+    for level in tree.splits:
         feat, mask, null_right = split_arrays(dict(enumerate(level)), len(level))
-        node = f"({node}) * 2 + {route_sql(feat, mask, null_right, f'({node})', bins_col)}"
-    return node
+        out.append((len(level), np.array(feat, dtype=np.int64), np.array(mask, dtype=np.int64),
+                    np.array(null_right, dtype=np.int64)))
+    return out
 
 
-def tree_value_sql(tree: Tree, bins_col: str = "_bins") -> str:
-    values = ", ".join(repr(float(v)) + "D" for v in tree.values)
-    return f"element_at(array({values}), {leaf_index_sql(tree, bins_col)} + 1)"
+def predict_bins(model: BoostedModel, bins: np.ndarray) -> np.ndarray:
+    """Predictions for a matrix of bins (rows x features)."""
+    rows = _Rows(bins.astype(np.int64))
+    total = np.full(len(bins), model.base)
+    for tree in model.trees:
+        total += np.asarray(tree.values)[_nodes(rows, tree_levels(tree))]
+    return total
 
 
-def score(model: BoostedModel, df: DataFrame, out: str = "y_pred", chunk: int = 25) -> DataFrame:
-    """Add the prediction from JVM column expressions; trees are summed in chunks."""
+def score(model: BoostedModel, df: DataFrame, out: str = "y_pred") -> DataFrame:
+    """Add the prediction. Bins come from the JVM (``Bucketizer``); the trees are
+    evaluated per Arrow batch with vectorised NumPy, a few operations per tree."""
+    from pyspark.sql import types as T
+    levels = [(tree_levels(t), np.asarray(t.values)) for t in model.trees]
+    base = model.base
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
     cols = df.columns
-    acc = model.bins.binned(df).withColumn("_acc", F.lit(model.base))
-    for start in range(0, len(model.trees), chunk):
-        part = " + ".join(tree_value_sql(t) for t in model.trees[start:start + chunk])
-        acc = acc.withColumn("_acc", F.col("_acc") + F.expr(part))
-    return acc.select(*cols, F.col("_acc").alias(out))
+
+    def run(batches):
+        for pdf in batches:
+            bins = np.stack(pdf["_bins"].to_numpy()).astype(np.int64) if len(pdf) else \
+                np.zeros((0, len(model.bins.names)), dtype=np.int64)
+            rows = _Rows(bins)
+            total = np.full(len(pdf), base)
+            for lv, values in levels:
+                total += values[_nodes(rows, lv)]
+            result = pdf[cols].copy()
+            result[out] = total
+            yield result
+
+    return model.bins.binned(df).mapInPandas(run, schema)
 
 
 # ---------------------------------------------------------------- importances
