@@ -26,31 +26,41 @@ def _missing(field: T.StructField) -> F.Column:
     return c.isNull()
 
 
-def table_checks(name: str, df: DataFrame, declared: T.StructType) -> DataFrame:
-    """Repeats, repeated keys, nulls per column and schema drift of one raw table."""
+def table_checks(name: str, df: DataFrame, declared: T.StructType,
+                 value_columns: tuple[str, str] | None = None) -> DataFrame:
+    """Repeats, repeated keys, nulls per column, schema drift and implausible values of one table.
+
+    One job: rows are first counted per distinct row (exact repeats collapse,
+    map-side), then per first-column value, then summed. Null and value
+    counts are weighted by each distinct row's count.
+    """
     first = df.columns[0]
-    counts = df.agg(F.count(F.lit(1)).alias("rows"),
-                    *[F.sum(F.when(_missing(f), 1).otherwise(0)).alias(f"null_{f.name}")
-                      for f in df.schema.fields]).first()
-    distinct_rows = df.distinct().count()
-    repeated_keys = (df.distinct().groupBy(first).count().where(F.col("count") > 1).count())
+    fields = df.schema.fields
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    weighted = [F.sum(F.when(_missing(f), F.col("_c")).otherwise(0)).alias(f"null_{f.name}")
+                for f in fields]
+    if value_columns:
+        t, d = F.col(value_columns[0]), F.col(value_columns[1])
+        weighted += [F.sum(F.when(t.isNotNull() & ((t <= 0) | (t > 300)), F.col("_c")).otherwise(0))
+                     .alias("implausible_time"),
+                     F.sum(F.when(d.isNotNull() & ~F.isnan(d) & (d <= 0), F.col("_c")).otherwise(0))
+                     .alias("implausible_distance")]
+    per_key = per_row.groupBy(first).agg(F.count(F.lit(1)).alias("_versions"),
+                                         F.sum("_c").alias("_rows"), *weighted)
+    sums = [F.sum(c).alias(c) for c in per_key.columns if c not in (first, "_versions", "_rows")]
+    r = per_key.agg(F.sum("_rows").alias("rows"), F.sum("_versions").alias("distinct_rows"),
+                    F.sum(F.when(F.col("_versions") > 1, 1).otherwise(0)).alias("repeated_keys"),
+                    *sums).first()
     declared_fields = {(f.name, f.dataType.simpleString()) for f in declared.fields}
-    actual_fields = {(f.name, f.dataType.simpleString()) for f in df.schema.fields}
-    drift = len(declared_fields ^ actual_fields)
-    rows = [(name, "exact_repeats", counts["rows"] - distinct_rows),
-            (name, "repeated_keys", repeated_keys),
-            (name, "schema_drift", drift)]
-    rows += [(name, f"null_{f.name}", counts[f"null_{f.name}"] or 0) for f in df.schema.fields]
-    return df.sparkSession.createDataFrame(rows, "table_name string, check string, n_rows long")
-
-
-def value_checks(name: str, df: DataFrame, time_col: str, distance_col: str) -> DataFrame:
-    t, d = F.col(time_col), F.col(distance_col)
-    r = df.agg(F.sum(F.when(t.isNotNull() & ((t <= 0) | (t > 300)), 1).otherwise(0)).alias("t"),
-               F.sum(F.when(d.isNotNull() & ~F.isnan(d) & (d <= 0), 1).otherwise(0)).alias("d")).first()
-    return df.sparkSession.createDataFrame(
-        [(name, "implausible_time", r["t"] or 0), (name, "implausible_distance", r["d"] or 0)],
-        "table_name string, check string, n_rows long")
+    actual_fields = {(f.name, f.dataType.simpleString()) for f in fields}
+    out = [(name, "exact_repeats", (r["rows"] or 0) - (r["distinct_rows"] or 0)),
+           (name, "repeated_keys", r["repeated_keys"] or 0),
+           (name, "schema_drift", len(declared_fields ^ actual_fields))]
+    out += [(name, f"null_{f.name}", r[f"null_{f.name}"] or 0) for f in fields]
+    if value_columns:
+        out += [(name, "implausible_time", r["implausible_time"] or 0),
+                (name, "implausible_distance", r["implausible_distance"] or 0)]
+    return df.sparkSession.createDataFrame(out, "table_name string, check string, n_rows long")
 
 
 def orphan_count(name: str, check: str, child: DataFrame, key: str, parent: DataFrame,
@@ -62,11 +72,9 @@ def orphan_count(name: str, check: str, child: DataFrame, key: str, parent: Data
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [table_checks(n, df, SCHEMAS[n]) for n, df in tables.items()]
-    parts.append(value_checks("deliveries", tables["deliveries"], "delivery_time_min",
-                              "delivery_distance_km"))
-    parts.append(value_checks("delivery_times", tables["delivery_times"], "Delivery_Time_min",
-                              "Distance_km"))
+    value_columns = {"deliveries": ("delivery_time_min", "delivery_distance_km"),
+                     "delivery_times": ("Delivery_Time_min", "Distance_km")}
+    parts = [table_checks(n, df, SCHEMAS[n], value_columns.get(n)) for n, df in tables.items()]
     parts.append(orphan_count("food_orders", "orphan_delivery", tables["food_orders"], "delivery_id",
                               tables["deliveries"], "delivery_id"))
     parts.append(orphan_count("food_orders", "orphan_restaurant", tables["food_orders"],
