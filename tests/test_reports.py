@@ -20,6 +20,13 @@ CASES = [
 ]
 
 
+def test_distance_vs_area_mean_matches_sql(spark, mid_dir):
+    actual = rows_of(jobs.distance_vs_area_mean(spark, mid_dir))
+    expected = duck(mid_dir).sql(R.DISTANCE_VS_AREA_MEAN_SQL).fetchall()
+    assert_rows_match(actual, expected, tol=1e-9)
+
+
+
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, mid_dir, name, sql, ordered):
     actual = rows_of(getattr(jobs, name)(spark, mid_dir))

@@ -105,3 +105,7 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 def delivery_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ten reports into a fresh work folder and return their row counts."""
     return write_reports(spark, tables_dir, work_dir(spark, "delivery_reports"))
+
+
+def distance_vs_area_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.distance_vs_area_mean(_current(spark, tables_dir))
