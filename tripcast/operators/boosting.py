@@ -449,15 +449,6 @@ def tree_levels(tree: Tree) -> list[tuple]:
     return out
 
 
-def predict_bins(model: BoostedModel, bins: np.ndarray) -> np.ndarray:
-    """Predictions for a matrix of bins (rows x features)."""
-    rows = _Rows(bins.astype(np.int64))
-    total = np.full(len(bins), model.base)
-    for tree in model.trees:
-        total += np.asarray(tree.values)[_nodes(rows, tree_levels(tree))]
-    return total
-
-
 def score(model: BoostedModel, df: DataFrame, out: str = "y_pred") -> DataFrame:
     """Add the prediction. Bins come from the JVM (``Bucketizer``); the trees are
     evaluated per Arrow batch with vectorised NumPy, a few operations per tree."""

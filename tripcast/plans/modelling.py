@@ -33,7 +33,6 @@ SYMMETRIC = "symmetric_boosted_trees"
 MODEL_NAMES = [LINEAR, LASSO, FOREST, BOOSTED, SYMMETRIC]
 SEGMENTS = ["Traffic_Level", "Weather", "Vehicle_Type"]
 ALPHAS = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
-SPLIT_COLUMNS = ["Weather", "Traffic_Level", "Time_of_Day", "Vehicle_Type"]
 
 
 @dataclass
@@ -133,11 +132,6 @@ def lasso_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _coefficients_df(s, fitted(s, LASSO))
 
 
-def _test_predictions(s: Session, name: str) -> DataFrame:
-    return (prediction_rows(s, name).where(F.col("dataset") == "test")
-            .select(KEY, "y_true", "y_pred"))
-
-
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model scored on its own train and test input; one table written per model and set."""
     s = modelling_session(spark, tables_dir)
