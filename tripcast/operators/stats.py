@@ -195,24 +195,32 @@ def pair_density(prepared: DataFrame, features: list[str] = STUDY_FEATURES, targ
                           *[F.max(c).cast("double").alias(f"hi_{c}") for c in numeric]).first()
 
     def bin_of(c: str):
+        """(numeric bin, level): one of the two is set; strings are made after aggregating."""
         if c not in numeric:
-            return F.col(c)
+            return F.lit(None).cast("int"), F.col(c)
         lo, hi, v = ranges[f"lo_{c}"], ranges[f"hi_{c}"], F.col(c).cast("double")
         if lo is None or hi == lo:
             b = F.lit(0)
         else:
             b = F.least(F.floor(F.lit(float(bins)) * (v - F.lit(lo)) / F.lit(hi - lo)),
                         F.lit(bins - 1))
-        return F.when(v.isNotNull(), b.cast("long").cast("string"))
+        return F.when(v.isNotNull(), b.cast("int")), F.lit(None).cast("string")
 
     pairs = [(f, target) for f in features] + list(combinations(features, 2))
-    entries = F.array(*[F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
-                                 bin_of(a).alias("x_bin"), bin_of(b).alias("y_bin"))
-                        for a, b in pairs])
-    return (prepared.select(F.inline(entries))
-            .where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-            .groupBy("x_column", "y_column", "x_bin", "y_bin")
-            .agg(F.count(F.lit(1)).alias("n")))
+    entries = []
+    for a, b in pairs:
+        (xn, xl), (yn, yl) = bin_of(a), bin_of(b)
+        entries.append(F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
+                                xn.alias("xn"), xl.alias("xl"), yn.alias("yn"), yl.alias("yl")))
+    x_present = F.col("xn").isNotNull() | F.col("xl").isNotNull()
+    y_present = F.col("yn").isNotNull() | F.col("yl").isNotNull()
+    counts = (prepared.select(F.inline(F.array(*entries)))
+              .where(x_present & y_present)
+              .groupBy("x_column", "y_column", "xn", "xl", "yn", "yl")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.select("x_column", "y_column",
+                         F.coalesce("xl", F.col("xn").cast("string")).alias("x_bin"),
+                         F.coalesce("yl", F.col("yn").cast("string")).alias("y_bin"), "n")
 
 
 # ---------------------------------------------------------------- DuckDB renderings
