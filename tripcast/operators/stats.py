@@ -194,31 +194,38 @@ def pair_density(prepared: DataFrame, features: list[str] = STUDY_FEATURES, targ
     ranges = prepared.agg(*[F.min(c).cast("double").alias(f"lo_{c}") for c in numeric],
                           *[F.max(c).cast("double").alias(f"hi_{c}") for c in numeric]).first()
 
-    def bin_of(c: str):
-        """(numeric bin, level): one of the two is set; strings are made after aggregating."""
-        if c not in numeric:
-            return F.lit(None).cast("int"), F.col(c)
+    def numeric_bin(c: str):
         lo, hi, v = ranges[f"lo_{c}"], ranges[f"hi_{c}"], F.col(c).cast("double")
         if lo is None or hi == lo:
             b = F.lit(0)
         else:
             b = F.least(F.floor(F.lit(float(bins)) * (v - F.lit(lo)) / F.lit(hi - lo)),
                         F.lit(bins - 1))
-        return F.when(v.isNotNull(), b.cast("int")), F.lit(None).cast("string")
-
+        return F.when(v.isNotNull(), b.cast("int"))
+
+    # Each column's bin is computed once per row; pairs only reference the results.
+    columns = list(dict.fromkeys(features + [target]))
+    binned = prepared.select(*[(numeric_bin(c) if c in numeric else F.lit(None).cast("int"))
+                               .alias(f"_n{i}") for i, c in enumerate(columns)],
+                             *[(F.lit(None).cast("string") if c in numeric else F.col(c))
+                               .alias(f"_l{i}") for i, c in enumerate(columns)])
+    pos = {c: i for i, c in enumerate(columns)}
     pairs = [(f, target) for f in features] + list(combinations(features, 2))
-    entries = []
-    for a, b in pairs:
-        (xn, xl), (yn, yl) = bin_of(a), bin_of(b)
-        entries.append(F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
-                                xn.alias("xn"), xl.alias("xl"), yn.alias("yn"), yl.alias("yl")))
+    entries = [F.struct(F.lit(k).alias("pair"), F.col(f"_n{pos[a]}").alias("xn"),
+                        F.col(f"_l{pos[a]}").alias("xl"), F.col(f"_n{pos[b]}").alias("yn"),
+                        F.col(f"_l{pos[b]}").alias("yl"))
+               for k, (a, b) in enumerate(pairs)]
     x_present = F.col("xn").isNotNull() | F.col("xl").isNotNull()
     y_present = F.col("yn").isNotNull() | F.col("yl").isNotNull()
-    counts = (prepared.select(F.inline(F.array(*entries)))
+    # Pairs travel as small integers; their column names are attached after aggregating.
+    counts = (binned.select(F.inline(F.array(*entries)))
               .where(x_present & y_present)
-              .groupBy("x_column", "y_column", "xn", "xl", "yn", "yl")
+              .groupBy("pair", "xn", "xl", "yn", "yl")
               .agg(F.count(F.lit(1)).alias("n")))
-    return counts.select("x_column", "y_column",
+    x_names = F.array(*[F.lit(a) for a, _ in pairs])
+    y_names = F.array(*[F.lit(b) for _, b in pairs])
+    return counts.select(F.element_at(x_names, F.col("pair") + 1).alias("x_column"),
+                         F.element_at(y_names, F.col("pair") + 1).alias("y_column"),
                          F.coalesce("xl", F.col("xn").cast("string")).alias("x_bin"),
                          F.coalesce("yl", F.col("yn").cast("string")).alias("y_bin"), "n")
 
