@@ -63,3 +63,23 @@ def test_edge_cases_of_encoding(spark):
     native = {r["Order_ID"]: r for r in FE.native_categorical_input(df, enc).collect()}
     assert native[3]["Weather"] == 2.0
     assert native[1]["Courier_Experience_yrs"] is None
+
+
+def test_cleaning_boundaries(spark):
+    # Made-up rows on each boundary of the plausibility filter.
+    nan = float("nan")
+    rows = [(1, 2.0, None, "Low", None, "Bike", 10, 1.0, 0),
+            (2, 2.0, "Clear", None, "Night", "Car", 10, None, 300),
+            (3, 2.0, "Clear", "Low", "Night", "Car", 10, 1.0, 301),
+            (4, 2.0, "Clear", "Low", "Night", "Car", 10, 1.0, None),
+            (5, 0.0, "Clear", "Low", "Night", "Car", 10, 1.0, 30),
+            (6, None, "Clear", "Low", "Night", "Car", 10, 1.0, 30),
+            (7, nan, "Clear", "Low", "Night", "Car", 10, 1.0, 30),
+            (8, 0.5, " rainy", "Low", "Night", "Car", 10, 1.0, 1),
+            (8, 0.5, " rainy", "Low", "Night", "Car", 10, 1.0, 1)]
+    from tripcast.functions.columns import nan_to_null
+    from tripcast.sources.schemas import DELIVERY_TIMES
+    raw = nan_to_null(spark.createDataFrame(rows, DELIVERY_TIMES))
+    kept = sorted((r["Order_ID"], r["Weather"], r["Traffic_Level"], r["Courier_Experience_yrs"])
+                  for r in FE.prepare_data(raw).collect())
+    assert kept == [(2, "Clear", "Unknown", None), (8, " rainy", "Low", 1.0), (8, " rainy", "Low", 1.0)]
