@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,16 +73,23 @@ def orphan_count(name: str, check: str, child: DataFrame, key: str, parent: Data
                                               "table_name string, check string, n_rows long")
 
 
-def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
+def data_quality_report(tables: dict[str, DataFrame], parallel_jobs: int = 4) -> DataFrame:
+    """All checks of all tables. The checks are independent Spark jobs, so they are
+    submitted from a few driver threads at once and share the executors."""
     value_columns = {"deliveries": ("delivery_time_min", "delivery_distance_km"),
                      "delivery_times": ("Delivery_Time_min", "Distance_km")}
-    parts = [table_checks(n, df, SCHEMAS[n], value_columns.get(n)) for n, df in tables.items()]
-    parts.append(orphan_count("food_orders", "orphan_delivery", tables["food_orders"], "delivery_id",
-                              tables["deliveries"], "delivery_id"))
-    parts.append(orphan_count("food_orders", "orphan_restaurant", tables["food_orders"],
-                              "restaurant_id", tables["restaurants"], "restaurant_id"))
-    parts.append(orphan_count("deliveries", "orphan_courier", tables["deliveries"],
-                              "delivery_person_id", tables["couriers"], "delivery_person_id"))
+    tasks = [lambda n=n, df=df: table_checks(n, df, SCHEMAS[n], value_columns.get(n))
+             for n, df in tables.items()]
+    tasks += [
+        lambda: orphan_count("food_orders", "orphan_delivery", tables["food_orders"], "delivery_id",
+                             tables["deliveries"], "delivery_id"),
+        lambda: orphan_count("food_orders", "orphan_restaurant", tables["food_orders"],
+                             "restaurant_id", tables["restaurants"], "restaurant_id"),
+        lambda: orphan_count("deliveries", "orphan_courier", tables["deliveries"],
+                             "delivery_person_id", tables["couriers"], "delivery_person_id"),
+    ]
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        parts = list(pool.map(lambda task: task(), tasks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import reports as R
@@ -82,7 +84,8 @@ def build_all_reports(current: DataFrame, tables: dict[str, DataFrame]) -> dict[
     }
 
 
-def write_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def write_reports(spark: SparkSession, tables_dir: str, out_dir: str,
+                  parallel_jobs: int = 4) -> DataFrame:
     """Build all ten reports and write each as its own Parquet table under ``out_dir``.
 
     Current deliveries are derived once and written as a table, so every
@@ -93,11 +96,17 @@ def write_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     current_path = f"{out_dir}/current_deliveries"
     current_deliveries(tables["deliveries"]).write.mode("overwrite").parquet(current_path)
     current = spark.read.parquet(current_path)
-    counts = []
-    for name, report in build_all_reports(current, tables).items():
+
+    def write(item):
+        name, report = item
         path = f"{out_dir}/{name}"
         report.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # The ten reports are independent jobs over the same inputs; a few driver
+    # threads submit them together so they share the executors.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(write, build_all_reports(current, tables).items()))
     return spark.createDataFrame(counts, "report string, n_rows long")
 
 
