@@ -36,3 +36,12 @@ def test_report_matches_sql(spark, mid_dir, name, sql, ordered):
         assert_rows_match(actual, expected, tol=1e-9, ordered=ordered)
     else:
         assert_rows_match(actual, expected, tol=0.0101, ordered=ordered, rel=False)
+
+
+def test_reports_run_writes_every_report(spark, small_dir, tmp_path):
+    counts = dict(jobs.write_reports(spark, small_dir, str(tmp_path / "reports")).collect())
+    assert len(counts) == 10
+    for name, n in counts.items():
+        assert getattr(jobs, name)(spark, small_dir).count() == n
+    again = dict(jobs.write_reports(spark, small_dir, str(tmp_path / "reports")).collect())
+    assert again == counts
