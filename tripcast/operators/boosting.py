@@ -309,15 +309,25 @@ def _nodes(block, levels):
     return node
 
 
-def _block_histogram(block, levels, models, nodes, width):
+def _block_histogram(block, levels, position, nodes, width):
+    """Residual sums and counts per (growing model, node, feature, bin) of one block.
+
+    ``position`` maps a model id to its index among the models still growing at
+    this level (-1 for the others), so the histogram covers only those models.
+    """
+    grow = position[block.model]
     node = _nodes(block, levels)
     g = block.sy - block.n * block.f
+    bins, n = block.bins, block.n
+    if (grow < 0).any():
+        keep = grow >= 0
+        grow, node, g, bins, n = grow[keep], node[keep], g[keep], bins[keep], n[keep]
     features = block.bins.shape[1]
-    base = ((block.model * nodes + node) * features)[:, None] + np.arange(features)[None, :]
-    idx = (base * width + block.bins + 1).ravel()
-    size = models * nodes * features * width
+    base = ((grow * nodes + node) * features)[:, None] + np.arange(features)[None, :]
+    idx = (base * width + bins + 1).ravel()
+    size = int((position >= 0).sum()) * nodes * features * width
     return (np.bincount(idx, weights=np.repeat(g, features), minlength=size),
-            np.bincount(idx, weights=np.repeat(block.n, features), minlength=size))
+            np.bincount(idx, weights=np.repeat(n, features), minlength=size))
 
 
 def _add(a, b):
@@ -353,22 +363,25 @@ def _boost(state: DataFrame, bins: FeatureBins, params: list[BoostParams], check
         for d in range(n_levels):
             nodes = 1 << d
             growing = [i for i in active if d < params[i].depth]
+            position = np.full(m, -1, dtype=np.int64)
+            position[growing] = np.arange(len(growing))
             lv = list(levels)
             g_flat, n_flat = blocks.map(
-                lambda b, lv=lv, nodes=nodes: _block_histogram(b, lv, m, nodes, width)
+                lambda b, lv=lv, nodes=nodes, position=position:
+                    _block_histogram(b, lv, position, nodes, width)
             ).treeReduce(_add, depth=depth)
-            g_all = g_flat.reshape(m, nodes, features, width)
-            n_all = n_flat.reshape(m, nodes, features, width)
+            g_all = g_flat.reshape(len(growing), nodes, features, width)
+            n_all = n_flat.reshape(len(growing), nodes, features, width)
             table: dict[int, Split | None] = {}
             for i in growing:
-                p = params[i]
-                trees[i].covers.append([float(x) for x in n_all[i, :, 0, :].sum(axis=1)])
+                p, gi, ni = params[i], g_all[position[i]], n_all[position[i]]
+                trees[i].covers.append([float(x) for x in ni[:, 0, :].sum(axis=1)])
                 if p.symmetric:
-                    gain, split = _best_symmetric(g_all[i], n_all[i], bins, p.l2, p.min_rows)
+                    gain, split = _best_symmetric(gi, ni, bins, p.l2, p.min_rows)
                     level = [split] * nodes
                     gains = [gain if split is not None else 0.0] * nodes
                 else:
-                    found = [_best_for_node(g_all[i, k], n_all[i, k], bins, p.l2, p.min_rows)
+                    found = [_best_for_node(gi[k], ni[k], bins, p.l2, p.min_rows)
                              for k in range(nodes)]
                     level = [sp for _, sp in found]
                     gains = [g if sp is not None else 0.0 for g, sp in found]
@@ -376,7 +389,7 @@ def _boost(state: DataFrame, bins: FeatureBins, params: list[BoostParams], check
                 trees[i].gains.append([float(x) for x in gains])
                 table.update({i * nodes + k: sp for k, sp in enumerate(level)})
                 if d == p.depth - 1:
-                    _leaf_values(trees[i], g_all[i], n_all[i], p)
+                    _leaf_values(trees[i], gi, ni, p)
             feat, mask, null_right = split_arrays(table, m * nodes)
             levels.append((nodes, np.array(feat, dtype=np.int64), np.array(mask, dtype=np.int64),
                            np.array(null_right, dtype=np.int64)))
