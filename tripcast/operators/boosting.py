@@ -288,7 +288,7 @@ def _to_blocks(rows, base):
     if not rows:
         return []
     model = np.array([r[0] for r in rows], dtype=np.int64)
-    bins = np.array([r[1] for r in rows], dtype=np.int64)
+    bins = np.array([r[1] for r in rows], dtype=np.int16)  # bins are -1..62
     n = np.array([r[2] for r in rows], dtype=float)
     sy = np.array([r[3] for r in rows], dtype=float)
     return [_Block(model, bins, n, sy, np.asarray(base, dtype=float)[model])]
