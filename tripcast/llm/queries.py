@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripcast.llm import decontamination, quality_model
+from tripcast.llm import bpe, decontamination, language_id, quality_model
+
+
+#: File name of the word-level vocabulary in the folder that TOKENIZER_DIR names.
+VOCABULARY = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +35,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality_model.score_quality(docs, weights)
     return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text encoded to token ids and decoded again; digests of both."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return coded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
+        .alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a network trained on three of four folds."""
+    docs = read(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_id.fit(docs, fold(4) != 2))
+    return found.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"),
+                        "lang_pred", "score")
