@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripcast.llm import bpe, decontamination, language_id, quality_model
+from tripcast.llm import (bpe, decontamination, language_id, main_text, quality_model,
+                          quality_rules, warc)
+from tripcast.session import work_dir
 
 
 #: File name of the word-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -55,3 +57,27 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify(docs, language_id.fit(docs, fold(4) != 2))
     return found.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"),
                         "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality statistics of every document, and whether the learned rules keep it."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.fit_rules(docs, read(spark, tables_dir, "labels"))
+    return quality_rules.judge(docs, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to compressed web archives and read back, without the payloads."""
+    folder = work_dir(spark, "page-archives")
+    warc.write_archives(read(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
