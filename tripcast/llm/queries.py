@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripcast.llm import (bpe, decontamination, language_id, main_text, quality_model,
-                          quality_rules, warc)
+                          quality_rules, shingle_join, warc)
 from tripcast.session import work_dir
 
 
@@ -81,3 +81,9 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read(spark, tables_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by three-word shingles with a similarity of 0.9 or more."""
+    groups = shingle_join.link_documents(read(spark, tables_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
