@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripcast.llm import (bpe, decontamination, language_id, main_text, quality_model,
-                          quality_rules, shingle_join, warc)
+                          quality_rules, repeated_spans, shingle_join, warc)
 from tripcast.session import work_dir
 
 
@@ -87,3 +87,8 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by three-word shingles with a similarity of 0.9 or more."""
     groups = shingle_join.link_documents(read(spark, tables_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that lie in a string of 400 bytes found in another place too."""
+    return repeated_spans.repeated_bytes(read(spark, tables_dir, "documents"))
