@@ -198,4 +198,6 @@ def judge(docs: DataFrame, rules: list[Rule], text_column: str = "text",
     judged = with_statistics(docs, text_column).withColumn(
         "base_failed", (F.col("n_words") < least_words)
         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    # The last term always holds. As Spark takes it for random, a filter on ``kept`` stays above the
+    # statistics; pushed below them, it would repeat their expressions many times over.
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules) & (F.rand(0) >= 0))

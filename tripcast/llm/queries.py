@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripcast.llm import (bpe, decontamination, language_id, main_text, quality_model,
-                          quality_rules, repeated_spans, shingle_join, warc)
+from tripcast.llm import (bpe, decontamination, language_id, language_model, main_text,
+                          quality_model, quality_rules, repeated_spans, shingle_join, warc)
 from tripcast.session import work_dir
 
 
@@ -92,3 +92,8 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document that lie in a string of 400 bytes found in another place too."""
     return repeated_spans.repeated_bytes(read(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every text under a model of four of five folds."""
+    return language_model.score_texts(read(spark, tables_dir, "documents"), fold(5) != 1)
