@@ -105,7 +105,7 @@ def _covers(rule: Rule, values: dict[str, np.ndarray], size: int) -> np.ndarray:
 
 
 def _best_condition(values: dict[str, np.ndarray], bad: np.ndarray) -> tuple[float, Condition | None]:
-    """The condition of highest information gain for the bad texts among those given."""
+    """The condition of highest information gain for the bad texts, less twice the others covered."""
     base = math.log2(bad.mean())
     best: tuple[float, Condition | None] = (0.0, None)
     for feature, own in values.items():
@@ -117,7 +117,7 @@ def _best_condition(values: dict[str, np.ndarray], bad: np.ndarray) -> tuple[flo
         middle = (own[cuts] + own[cuts + 1]) / 2
         for above, hits, all_ in ((False, mine[cuts], cuts + 1),
                                   (True, mine[-1] - mine[cuts], len(own) - cuts - 1)):
-            gain = np.where(hits > 0, hits * (np.log2(np.maximum(hits, 1) / all_) - base), 0)
+            gain = (hits * (np.log2(np.maximum(hits, 1) / all_) - base)) - 2 * (all_ - hits)
             at = int(gain.argmax())
             if gain[at] > best[0] + 1e-9:
                 best = (float(gain[at]), Condition(feature, above, float(middle[at])))
@@ -195,9 +195,11 @@ def judge(docs: DataFrame, rules: list[Rule], text_column: str = "text",
     A text fails the base rules with fewer than ``least_words`` words, or with more than half of its
     words in repeated windows. Null and empty texts therefore fail.
     """
-    judged = with_statistics(docs, text_column).withColumn(
-        "base_failed", (F.col("n_words") < least_words)
-        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    # The last term always holds. As Spark takes it for random, a filter on ``kept`` stays above the
-    # statistics; pushed below them, it would repeat their expressions many times over.
-    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules) & (F.rand(0) >= 0))
+    failed = ((F.col("n_words") < least_words)
+              | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    # A generated row keeps later filters on the verdict above the statistics; pushed below them,
+    # they would repeat their expressions many times over.
+    judged = with_statistics(docs, text_column).withColumn("__verdict", F.explode(F.array(F.struct(
+        failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept")))))
+    return judged.withColumns({"base_failed": F.col("__verdict.base_failed"),
+                               "kept": F.col("__verdict.kept")}).drop("__verdict")
