@@ -71,14 +71,21 @@ def first_spans(part: textscan.Slice, sums: np.ndarray, length: int) -> tuple[np
 
 
 def _first_cores(length: int):
-    """Rows of text_key and the core hash of each first span."""
+    """Rows of text_key, core hash of a first span, and how often a slice has both together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textscan.slices(batch.column(1)):
                 row, _, _, _, core = first_spans(part, textscan.prefix_hash(part.data), length)
+                keys = batch.column(0).slice(part.first, part.rows).to_numpy()[row]
+                order = np.lexsort((core, keys))
+                keys, core = keys[order], core[order].view(np.int64)
+                new = np.ones(len(keys), bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (core[1:] != core[:-1])
+                first = np.flatnonzero(new)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + part.first)), pa.array(core.view(np.int64))],
-                    names=["text_key", "core"])
+                    [pa.array(keys[first]), pa.array(core[first]),
+                     pa.array(np.diff(np.append(first, len(keys))))],
+                    names=["text_key", "core", "times"])
     return run
 
 
@@ -178,9 +185,9 @@ def cut_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
         F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"),
         F.col(id_column).alias("id"))
     cores = texts.select("text_key", "text").mapInArrow(
-        _first_cores(length), "text_key long, core long")
-    shared = cores.groupBy("core").count().where("count > 1").select("core")
-    by_text = cores.join(shared, "core").groupBy("text_key").agg(
+        _first_cores(length), "text_key long, core long, times long")
+    shared = cores.groupBy("core").agg(F.sum("times").alias("times")).where("times > 1").select("core")
+    by_text = cores.select("text_key", "core").join(shared, "core").groupBy("text_key").agg(
         F.collect_set("core").alias("cores"))
     samples = texts.groupBy("text_key").agg(F.min("id").alias("sample"))
     chosen = by_text.join(samples, "text_key")
