@@ -74,18 +74,30 @@ def _unpack(data: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
+class Requests(NamedTuple):
+    """Distinct words and pairs of a block, ascending, and the order in which it asks for them."""
+
+    keys: np.ndarray
+    counts: np.ndarray  # in the block's own training texts
+    order: np.ndarray  # by shard, then by count: equal counts side by side compress well
+
+
+def requests(found: Tokens, learn: np.ndarray, shards: int) -> Requests:
+    learn = learn[found.row]
+    keys, place = np.unique(np.concatenate([found.words, found.pairs[~found.first]]),
+                            return_inverse=True)
+    counts = np.bincount(place[np.concatenate([learn, learn[~found.first]])],
+                         minlength=len(keys)).astype(np.int32)
+    return Requests(keys, counts, np.lexsort((counts, _shard(keys, shards))))
+
+
 def _ask(shards: int):
-    """Distinct words and pairs of a block with their counts in its training texts."""
+    """Requests of a block, a row for each shard."""
     def run(block: pa.Table) -> pa.Table:
-        column = block["text"].combine_chunks()
-        found = tokens(column)
-        learn = block["learn"].to_numpy()[found.row]
-        keys, place = np.unique(np.concatenate([found.words, found.pairs[~found.first]]),
-                                return_inverse=True)
-        counts = np.bincount(place[np.concatenate([learn, learn[~found.first]])],
-                             minlength=len(keys)).astype(np.int32)
-        edges = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
+        asked = requests(tokens(block["text"].combine_chunks()), block["learn"].to_numpy(), shards)
+        edges = np.searchsorted(_shard(asked.keys, shards), np.arange(shards + 1))
         some = np.flatnonzero(np.diff(edges))
+        keys, counts = asked.keys[asked.order], asked.counts[asked.order]
         return pa.table({
             "shard": pa.array(some.astype(np.int32)),
             "block": pa.array(np.full(len(some), block["block"][0].as_py(), np.int32)),
@@ -107,7 +119,7 @@ def _answer(shard: pa.Table) -> pa.Table:
                                                         pa.array(totals))})
 
 
-def _traverse(total: int, distinct: int, once: int):
+def _traverse(total: int, distinct: int, once: int, shards: int):
     """Score the texts of a block by the counts it was answered."""
     base_size = np.log10(total + 0.5 * (distinct + 1))
     # Words seen once tell how often a word not seen before comes up.
@@ -115,9 +127,9 @@ def _traverse(total: int, distinct: int, once: int):
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = tokens(block["text"].combine_chunks())
-        keys = np.unique(np.concatenate([found.words, found.pairs[~found.first]]))
-        answers = answers.sort_by("shard")
-        counts = answers["totals"].combine_chunks().flatten().to_numpy()
+        asked = requests(found, block["learn"].to_numpy(), shards)
+        keys, counts = asked.keys, np.empty(len(asked.keys), np.int64)
+        counts[asked.order] = answers.sort_by("shard")["totals"].combine_chunks().flatten()
         word = counts[np.searchsorted(keys, found.words)]
         pair = np.where(found.first, 0, counts[np.searchsorted(keys, found.pairs)])
         context = np.zeros_like(word)
@@ -175,5 +187,5 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id",
         *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
         T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
     return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(_traverse(total, distinct, once), schema)
+            .applyInArrow(_traverse(total, distinct, once, blocks), schema)
             .withColumnRenamed("id", id_column))
