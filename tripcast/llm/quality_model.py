@@ -19,7 +19,8 @@ from tripcast.llm import textscan
 
 BUCKET_BITS = 17
 GRAMS = (3, 4)
-TRAINING_TEXTS = 6000
+TRAINING_TEXTS = 4000
+_TRAINING_SLICE = 1 << 18
 
 
 def text_features(part: textscan.Slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,7 +61,7 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, epochs: int
     vectors = random.uniform(-1, 1, (1 << BUCKET_BITS, dimensions)) / dimensions
     output = np.zeros((dimensions, 2))
     bags = []
-    for part in textscan.slices(pa.array(texts, pa.large_string())):
+    for part in textscan.slices(pa.array(texts, pa.large_string()), _TRAINING_SLICE):
         features = list(text_features(part))
         row = np.concatenate([r for r, _ in features])
         bucket = np.concatenate([b for _, b in features])
@@ -68,7 +69,8 @@ def train(texts: list[str], labels: list[int], dimensions: int = 8, epochs: int
         edges = np.searchsorted(pairs, np.arange(part.rows + 1) << BUCKET_BITS)
         for low, high in zip(edges[:-1], edges[1:]):
             share = counts[low:high] / counts[low:high].sum()
-            bags.append((pairs[low:high] & (1 << BUCKET_BITS) - 1, share))
+            bags.append(((pairs[low:high] & (1 << BUCKET_BITS) - 1).astype(np.int32),
+                         share.astype(np.float32)))
     steps = epochs * len(bags)
     for step in range(steps):
         if step % len(bags) == 0:

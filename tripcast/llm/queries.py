@@ -72,7 +72,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to compressed web archives and read back, without the payloads."""
     folder = work_dir(spark, "page-archives")
     warc.write_archives(read(spark, tables_dir, "pages"), folder)
-    return warc.read_archives(spark, folder).select(
+    return warc.read_archives(spark, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

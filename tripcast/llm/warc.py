@@ -125,10 +125,12 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[bytes]:
             for batch in batches:
-                for page_id, url, payload, digest, first_id in zip(*batch.columns):
-                    code = base64.b32encode(bytes.fromhex(digest.as_py())).decode()
-                    yield record(page_id.as_py(), url.as_py(), payload.as_py(), code,
-                                 first_id.as_py(), date)
+                for first in range(0, batch.num_rows, 500):
+                    part = batch.slice(first, 500)
+                    for page_id, url, payload, digest, first_id in zip(
+                            *(column.to_pylist() for column in part.columns)):
+                        code = base64.b32encode(bytes.fromhex(digest)).decode()
+                        yield record(page_id, url, payload, code, first_id, date)
 
         frames, size = [], 0
         for frame in compress(records()):
@@ -144,10 +146,12 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id",
      .write.option("lineSep", SEPARATOR).text(folder))
 
 
-def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.LongType()) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.LongType(),
+                  with_payload: bool = True) -> DataFrame:
     """One row per record: id, url, type, payload digest and bytes, the id it revisits, and payload.
 
-    ``payload_bytes`` is the length of the full payload, for revisits too; their ``payload`` is null.
+    ``payload_bytes`` is the length of the full payload, for revisits too; their ``payload`` is null,
+    as is every payload without ``with_payload``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to",
@@ -164,8 +168,9 @@ def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.Long
                     own = lambda key: head[key][len(ID_PREFIX) + 1:-1] if key in head else None
                     rows.append((own("WARC-Record-ID") or None, head.get("WARC-Target-URI"),
                                  head["WARC-Type"], head["WARC-Payload-Digest"][5:], length,
-                                 own("WARC-Refers-To"), None if revisit else payload))
-                    size += len(payload)
+                                 own("WARC-Refers-To"),
+                                 payload if with_payload and not revisit else None))
+                    size += len(payload) * with_payload
                     if size > 4 << 20 or len(rows) >= 5000:
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
