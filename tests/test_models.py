@@ -11,6 +11,7 @@ from tripcast.operators import boosting as B
 from tripcast.operators import evaluation as EV
 from tripcast.operators import shap as SH
 from tripcast.plans import modelling as M
+from tripcast.plans import trees
 
 
 def _train_matrix(spark, folder):
@@ -130,3 +131,52 @@ def test_shap_matches_brute_force_on_a_small_tree():
                     brute += w * (cond_exp(x, set(subset) | {i}) - cond_exp(x, set(subset)))
             assert phi[i] == pytest.approx(brute, abs=1e-12)
         assert phi[2] == 0.0
+
+
+def test_boosting_takes_a_category_of_a_hundred_levels(spark):
+    rows = [(0, float(i % 100), float(i % 7), 10.0 if i % 100 % 3 else 0.0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "model_id int, level double, other double, label double")
+    bins = B.fit_bins(df, ["level", "other"], [True, False], n_levels=[100, 0])
+    params = B.BoostParams(rounds=20, depth=2, learning_rate=0.5, l2=0.0)
+    model = B.train_lockstep(df, bins, [params])[0]
+    worst = B.score(model, df).agg(F.max(F.abs(F.col("y_pred") - F.col("label")))).first()[0]
+    assert worst < 0.01
+
+
+def test_a_replaced_table_gets_new_coefficients(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/delivery_times.parquet")
+    folder = str(tmp_path)
+    table.write.parquet(f"{folder}/delivery_times.parquet")
+    before = dict(M.linear_regression(spark, folder).collect())
+    table.withColumn("Delivery_Time_min", F.col("Delivery_Time_min") + 10).write.mode(
+        "overwrite").parquet(f"{folder}/delivery_times.parquet")
+    after = dict(M.linear_regression(spark, folder).collect())
+    assert after["intercept"] != before["intercept"]
+
+
+def test_own_target_stays_out_of_its_encoding(spark, small_dir):
+    s = M.modelling_session(spark, small_dir)
+    own = s.train.agg(F.min("Order_ID")).first()[0]
+
+    def encodings(shift):
+        target = F.col("Delivery_Time_min") + F.when(F.col("Order_ID") == own, shift).otherwise(0)
+        rows = trees._native_columns(s.encoding, trees.lockstep_rows(
+            s.train.withColumn("Delivery_Time_min", target), with_cv=False))
+        fold = trees.hash_unit32(f"{trees.FE.SPLIT_SEED}:ts:", F.col("Order_ID")) % trees.FE.N_FOLDS
+        encoded = trees.with_target_statistics(rows.withColumn("_ts_fold", fold.cast("int")),
+                                               trees.fit_target_statistics(rows), "_ts_fold", "model_id")
+        columns = [f"{trees.MD.ENC_PREFIX}{c}" for c in trees.CATEGORICAL_FEATURES]
+        return {r[0]: r[1:] for r in encoded.select("Order_ID", *columns).collect()}
+
+    before, after = encodings(0), encodings(1000)
+    assert before[own] == pytest.approx(after[own], abs=1e-9)
+    assert any(before[k] != pytest.approx(after[k], abs=1e-6) for k in before)
+
+
+def test_symmetric_trees_fit_and_score_with_few_rounds(spark, small_dir):
+    s = M.modelling_session(spark, small_dir)
+    params = B.BoostParams(rounds=3, depth=2, learning_rate=0.5, l2=1.0, symmetric=True)
+    model = trees.fit_boosted_family("symmetric", s.train, s.encoding, params, True)
+    test = s.split.where("dataset = 'test'")
+    errors = EV.regression_metrics(trees.MD.predictions_table(model, test), ["dataset"]).first()
+    assert errors["r2"] > 0.3 and model.cv["r2"] > 0.3

@@ -97,7 +97,7 @@ class FeatureBins:
                 "n_levels": self.n_levels}
 
 
-MAX_BINS = 62  # bins must fit the bits of one 64-bit mask
+MAX_BINS = 62  # quantile bins of a numeric feature; a category has a bin per level
 
 
 def fit_bins(train: DataFrame, names: list[str], categorical: list[bool], max_bins: int = MAX_BINS,
@@ -116,11 +116,7 @@ def fit_bins(train: DataFrame, names: list[str], categorical: list[bool], max_bi
             qs = sorted(set(float(q) for q in by_name[n]))
             borders.append(qs)
             levels.append(0)
-    out = FeatureBins(list(names), list(categorical), borders, levels)
-    for j in range(len(names)):
-        if out.n_bins(j) > 63:
-            raise ValueError(f"{names[j]} needs {out.n_bins(j)} bins; at most 63 are supported")
-    return out
+    return FeatureBins(list(names), list(categorical), borders, levels)
 
 
 @dataclass
@@ -241,21 +237,15 @@ def _best_symmetric(g, n, bins: FeatureBins, l2, min_rows):
 
 # ---------------------------------------------------------------- training loop
 
-def split_arrays(table: dict[int, Split | None], size: int) -> tuple[list[int], list[int], list[int]]:
-    """Feature, right-bin bit mask and null-goes-right flag per slot (-1 feature: no split)."""
-    feat, mask, null_right = [-1] * size, [0] * size, [0] * size
+def split_arrays(table: dict[int, Split | None], size: int,
+                 width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Feature per slot (-1: no split), and whether each bin goes right; column 0 is the null bin."""
+    feat, right = np.full(size, -1, dtype=np.int64), np.zeros((size, width), dtype=bool)
     for slot, sp in table.items():
-        if sp is None:
-            continue
-        feat[slot] = sp.feature
-        bits = 0
-        for b in sp.right_bins:
-            if b == NULL_BIN:
-                null_right[slot] = 1
-            else:
-                bits |= 1 << b
-        mask[slot] = bits
-    return feat, mask, null_right
+        if sp is not None:
+            feat[slot] = sp.feature
+            right[slot, np.array(sp.right_bins, dtype=np.int64) - NULL_BIN] = True
+    return feat, right
 
 
 def train_lockstep(rows: DataFrame, bins: FeatureBins, params: list[BoostParams],
@@ -288,23 +278,24 @@ def _to_blocks(rows, base):
     if not rows:
         return []
     model = np.array([r[0] for r in rows], dtype=np.int64)
-    bins = np.array([r[1] for r in rows], dtype=np.int16)  # bins are -1..62
+    bins = np.array([r[1] for r in rows], dtype=np.int32)
     n = np.array([r[2] for r in rows], dtype=float)
     sy = np.array([r[3] for r in rows], dtype=float)
     return [_Block(model, bins, n, sy, np.asarray(base, dtype=float)[model])]
 
 
 def _nodes(block, levels):
-    """Node of every row after the given levels of split arrays (feature, mask, null-right)."""
+    """Node of every row after the given levels of split arrays (feature, bins that go right)."""
     node = np.zeros(len(block.model), dtype=np.int64)
     rows = np.arange(len(node))
-    for nodes, feat, mask, null_right in levels:
+    for nodes, feat, right_bins in levels:
         slot = block.model * nodes + node
         f = feat[slot]
         has = f >= 0
         b = block.bins[rows, np.where(has, f, 0)]
-        bit = (np.right_shift(mask[slot], np.clip(b, 0, 62)) & 1).astype(bool)
-        right = has & np.where(b == NULL_BIN, null_right[slot].astype(bool), bit)
+        # A level that training never saw has no bin of its own and goes left.
+        known = b - NULL_BIN < right_bins.shape[1]
+        right = has & known & right_bins[slot, np.where(known, b - NULL_BIN, 0)]
         node = node * 2 + right
     return node
 
@@ -390,9 +381,7 @@ def _boost(state: DataFrame, bins: FeatureBins, params: list[BoostParams], check
                 table.update({i * nodes + k: sp for k, sp in enumerate(level)})
                 if d == p.depth - 1:
                     _leaf_values(trees[i], gi, ni, p)
-            feat, mask, null_right = split_arrays(table, m * nodes)
-            levels.append((nodes, np.array(feat, dtype=np.int64), np.array(mask, dtype=np.int64),
-                           np.array(null_right, dtype=np.int64)))
+            levels.append((nodes, *split_arrays(table, m * nodes, width)))
         for i in active:
             models[i].trees.append(trees[i])
         slots = 1 << n_levels
@@ -453,20 +442,17 @@ class _Rows:
         self.model = np.zeros(len(bins), dtype=np.int64)
 
 
-def tree_levels(tree: Tree) -> list[tuple]:
-    out = []
-    for level in tree.splits:
-        feat, mask, null_right = split_arrays(dict(enumerate(level)), len(level))
-        out.append((len(level), np.array(feat, dtype=np.int64), np.array(mask, dtype=np.int64),
-                    np.array(null_right, dtype=np.int64)))
-    return out
+def tree_levels(tree: Tree, width: int) -> list[tuple]:
+    return [(len(level), *split_arrays(dict(enumerate(level)), len(level), width))
+            for level in tree.splits]
 
 
 def score(model: BoostedModel, df: DataFrame, out: str = "y_pred") -> DataFrame:
     """Add the prediction. Bins come from the JVM (``Bucketizer``); the trees are
     evaluated per Arrow batch with vectorised NumPy, a few operations per tree."""
     from pyspark.sql import types as T
-    levels = [(tree_levels(t), np.asarray(t.values)) for t in model.trees]
+    width = max(model.bins.n_bins(j) for j in range(len(model.bins.names))) + 1
+    levels = [(tree_levels(t, width), np.asarray(t.values)) for t in model.trees]
     base = model.base
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
     cols = df.columns

@@ -25,9 +25,6 @@ SPLIT_SEED = 507
 TEST_SHARE = 0.2
 N_FOLDS = 5
 UNKNOWN = "Unknown"
-# A category with more levels than this is not a low-cardinality feature; the
-# vocabulary aggregate refuses it rather than gather an unbounded list.
-MAX_LEVELS = 10_000
 
 
 # ---------------------------------------------------------------- cleaning
@@ -169,11 +166,6 @@ def fit_encoding(train: DataFrame) -> Encoding:
     aggs.append(F.avg("Courier_Experience_yrs").alias("exp_mean"))
     for c in NUMERIC_FEATURES:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    guard = [F.approx_count_distinct(c).alias(f"card_{c}") for c in CATEGORICAL_FEATURES]
-    cards = train.agg(*guard).first()
-    for c in CATEGORICAL_FEATURES:
-        if cards[f"card_{c}"] > MAX_LEVELS:
-            raise ValueError(f"{c} has about {cards[f'card_{c}']} levels; too many to one-hot encode")
     row = train.agg(*aggs).first()
     return Encoding(
         vocab={c: list(row[f"vocab_{c}"]) for c in CATEGORICAL_FEATURES},

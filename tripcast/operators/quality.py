@@ -57,7 +57,7 @@ def table_checks(name: str, df: DataFrame, declared: T.StructType,
     actual_fields = {(f.name, f.dataType.simpleString()) for f in fields}
     out = [(name, "exact_repeats", (r["rows"] or 0) - (r["distinct_rows"] or 0)),
            (name, "repeated_keys", r["repeated_keys"] or 0),
-           (name, "schema_drift", len(declared_fields ^ actual_fields))]
+           (name, "schema_drift", len({field for field, _ in declared_fields ^ actual_fields}))]
     out += [(name, f"null_{f.name}", r[f"null_{f.name}"] or 0) for f in fields]
     if value_columns:
         out += [(name, "implausible_time", r["implausible_time"] or 0),

@@ -9,6 +9,7 @@ under the session's work folder.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import IsotonicRegression
@@ -24,6 +25,7 @@ from tripcast.operators import models as MD
 from tripcast.plans.features import ModellingInputs, modelling_inputs
 from tripcast.session import work_dir
 from tripcast.sources.schemas import KEY, TARGET
+from tripcast.sources.tables import files_state, table_path
 
 LINEAR = "linear_regression"
 LASSO = "lasso_regression"
@@ -58,16 +60,20 @@ class Session:
         return self.inputs.encoding
 
 
-_SESSIONS: dict[tuple[str, str], Session] = {}
+_SESSIONS: dict[tuple[str, str], tuple[int, Session]] = {}
 
 
 def modelling_session(spark: SparkSession, tables_dir: str) -> Session:
+    """The session of a folder; a new one once the files of the modelling table have changed."""
     key = (spark.sparkContext.applicationId, tables_dir)
+    state = files_state(spark, table_path(tables_dir, "delivery_times"))
+    if key in _SESSIONS and _SESSIONS[key][0] != state:
+        _SESSIONS.pop(key)[1].split.unpersist()
     if key not in _SESSIONS:
         inputs = modelling_inputs(spark, tables_dir)
         inputs.split = inputs.split.persist(StorageLevel.MEMORY_AND_DISK)
-        _SESSIONS[key] = Session(spark, tables_dir, inputs, work_dir(spark, "modelling"))
-    return _SESSIONS[key]
+        _SESSIONS[key] = state, Session(spark, tables_dir, inputs, work_dir(spark, "modelling"))
+    return _SESSIONS[key][1]
 
 
 def save_model(s: Session, model, name: str | None = None) -> str:
@@ -103,15 +109,18 @@ def fitted(s: Session, name: str) -> MD.FittedModel:
     return model
 
 
-def prediction_rows(s: Session, name: str, extra: list[str] | None = None) -> DataFrame:
-    return MD.predictions_table(fitted(s, name), s.split, extra)
+def prediction_rows(s: Session, name: str, extra: list[str] | None = None,
+                    dataset: str | None = None) -> DataFrame:
+    """Predictions of one model; with ``dataset``, only rows of that set are scored."""
+    rows = s.split if dataset is None else s.split.where(F.col("dataset") == dataset)
+    return MD.predictions_table(fitted(s, name), rows, extra)
 
 
 def all_predictions(s: Session, names: list[str] = MODEL_NAMES,
-                    extra: list[str] | None = None) -> DataFrame:
+                    extra: list[str] | None = None, dataset: str | None = None) -> DataFrame:
     out = None
     for name in names:
-        p = prediction_rows(s, name, extra)
+        p = prediction_rows(s, name, extra, dataset)
         out = p if out is None else out.unionByName(p)
     return out
 
@@ -176,7 +185,7 @@ FROM scored GROUP BY dataset
 
 def metrics_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = modelling_session(spark, tables_dir)
-    test = all_predictions(s).where(F.col("dataset") == "test")
+    test = all_predictions(s, dataset="test")
     return EV.metrics_by_model(test, MODEL_NAMES)
 
 
@@ -192,7 +201,7 @@ def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def r2_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = modelling_session(spark, tables_dir)
-    test = all_predictions(s, extra=SEGMENTS).where(F.col("dataset") == "test")
+    test = all_predictions(s, extra=SEGMENTS, dataset="test")
     return EV.r2_by_segment(test, SEGMENTS)
 
 
@@ -202,8 +211,8 @@ def mean_r2_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = modelling_session(spark, tables_dir)
-    test = prediction_rows(s, LASSO, extra=["Weather", "Traffic_Level", "Vehicle_Type"]) \
-        .where(F.col("dataset") == "test")
+    test = prediction_rows(s, LASSO, extra=["Weather", "Traffic_Level", "Vehicle_Type"],
+                           dataset="test")
     return EV.predicted_vs_actual(test, ["Weather", "Traffic_Level", "Vehicle_Type"])
 
 
@@ -263,7 +272,7 @@ def per_weather_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for level in s.encoding.vocab["Weather"]:
         rows = s.train.where(F.col("Weather") == level)
         model = MD.fit_model(LASSO, MD.lasso_regression(0.1), rows, s.encoding)
-        save_model(s, model, f"lasso_weather_{level}")
+        save_model(s, model, f"lasso_weather_{quote(level, safe='')}")
         out += [(level, f, c) for f, c in MD.coefficient_rows(model)]
     return spark.createDataFrame(out, "weather string, feature string, coefficient double")
 

@@ -11,7 +11,7 @@ from tripcast.operators import quality as Q
 from tripcast.operators.models import FittedModel
 from tripcast.plans import reports as report_jobs
 from tripcast.plans.features import modelling_inputs
-from tripcast.session import work_dir
+from tripcast.session import named_dir, work_dir
 from tripcast.sources import ingest as IN
 from tripcast.sources.schemas import DELIVERIES, SCHEMAS
 from tripcast.sources.tables import read_delivery_times, table_path
@@ -29,8 +29,9 @@ def deliveries_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current deliveries, merged month by month into a table that later runs go on with."""
     log = spark.read.schema(DELIVERIES).parquet(table_path(tables_dir, "deliveries"))
-    return IN.upsert_monthly_batches(spark, log, work_dir(spark, "deliveries_merge"))
+    return IN.upsert_monthly_batches(spark, log, named_dir(spark, "deliveries_merge", tables_dir))
 
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_deliveries(read_table(spark, tables_dir, "deliveries"))
 
 
-def slowest_customer_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.slowest_customer_areas(_current(spark, tables_dir))
+def slowest_customer_areas(spark: SparkSession, tables_dir: str,
+                           as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
+    return R.slowest_customer_areas(_current(spark, tables_dir), as_of)
 
 
 def time_by_area_cuisine_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,9 +33,10 @@ def fastest_active_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      _current(spark, tables_dir))
 
 
-def top_revenue_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_revenue_area(spark: SparkSession, tables_dir: str,
+                     as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
     return R.top_revenue_area(_current(spark, tables_dir),
-                              read_table(spark, tables_dir, "food_orders"))
+                              read_table(spark, tables_dir, "food_orders"), as_of)
 
 
 def courier_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +52,11 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_summary(_current(spark, tables_dir))
 
 
-def courier_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def courier_dashboard(spark: SparkSession, tables_dir: str,
+                      as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
     t = read_report_tables(spark, tables_dir)
     return R.courier_dashboard(current_deliveries(t["deliveries"]), t["couriers"],
-                               t["food_orders"], t["restaurants"])
+                               t["food_orders"], t["restaurants"], as_of)
 
 
 def weekday_weekend_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,9 +97,18 @@ def fit_target_statistics(rows: DataFrame) -> dict:
                            for c in CATEGORICAL_FEATURES])))
     cells = long.groupBy("model_id", "feature", "level", "_ts_fold") \
         .agg(F.sum("_y").alias("s"), F.count(F.lit(1)).alias("n")).collect()
-    priors = {r["model_id"]: r["m"] for r in
-              rows.groupBy("model_id").agg(F.avg(F.col(TARGET).cast("double")).alias("m")).collect()}
-    stats: dict = {"prior": {str(k): v for k, v in priors.items()}, "cells": {}}
+    totals = (rows.withColumn("_ts_fold", ts_fold).groupBy("model_id", "_ts_fold")
+              .agg(F.sum(F.col(TARGET).cast("double")).alias("s"), F.count(F.lit(1)).alias("n"))
+              .collect())
+    # Prior means by "model|fold": all rows for fold -1, else the rows of the other folds.
+    priors = {}
+    for model_id in {r["model_id"] for r in totals}:
+        own = {r["_ts_fold"]: (r["s"], r["n"]) for r in totals if r["model_id"] == model_id}
+        s, n = (sum(x[i] for x in own.values()) for i in (0, 1))
+        for fold in (-1, *range(FE.N_FOLDS)):
+            s_k, n_k = own.get(fold, (0.0, 0))
+            priors[f"{model_id}|{fold}"] = (s - s_k) / (n - n_k) if n > n_k else 0.0
+    stats: dict = {"prior": priors, "cells": {}}
     for r in cells:
         key = f"{r['model_id']}|{r['feature']}|{r['level']}"
         entry = stats["cells"].setdefault(key, {"s": 0.0, "n": 0, "folds": {}})
@@ -124,12 +133,13 @@ def with_target_statistics(rows: DataFrame, stats: dict, fold_col: str | None,
             mid, feat, level = key.split("|")
             if feat != c or (model_col is None and int(mid) != model_id):
                 continue
-            prior = stats["prior"][mid]
             if fold_col is None:
+                prior = stats["prior"][f"{mid}|-1"]
                 entries.append(((int(mid), int(level), -1), (e["s"] + a * prior) / (e["n"] + a)))
             else:
                 for k in range(FE.N_FOLDS):
                     s_k, n_k = e["folds"].get(str(k), [0.0, 0])
+                    prior = stats["prior"][f"{mid}|{k}"]
                     entries.append(((int(mid), int(level), k),
                                     (e["s"] - s_k + a * prior) / (e["n"] - n_k + a)))
         mapping = F.create_map(*[x for (mid, lv, k), v in entries
@@ -138,7 +148,8 @@ def with_target_statistics(rows: DataFrame, stats: dict, fold_col: str | None,
         fold = F.col(fold_col).cast("string") if fold_col else F.lit("-1")
         key = F.concat_ws("|", mid_col, F.col(f"{MD.ENC_PREFIX}{c}").cast("int").cast("string"), fold)
         prior = F.element_at(F.create_map(*[x for k, v in stats["prior"].items()
-                                            for x in (F.lit(k), F.lit(float(v)))]), mid_col)
+                                            for x in (F.lit(k), F.lit(float(v)))]),
+                             F.concat_ws("|", mid_col, fold))
         out = out.withColumn(f"{MD.ENC_PREFIX}{c}", F.coalesce(F.element_at(mapping, key), prior))
     return out
 
@@ -222,7 +233,7 @@ def _restrict_stats(stats: dict | None, model_id: int) -> dict | None:
         mid, feat, level = key.split("|")
         if int(mid) == model_id:
             cells[f"{FINAL}|{feat}|{level}"] = e
-    return {"prior": {str(FINAL): stats["prior"][str(model_id)]}, "cells": cells}
+    return {"prior": {f"{FINAL}|-1": stats["prior"][f"{model_id}|-1"]}, "cells": cells}
 
 
 def fit_boosted(s) -> BoostedFitted:

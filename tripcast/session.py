@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -73,10 +73,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/tripcast-work/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def named_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of ``job`` over ``source`` shares, so that a run can resume.
+
+    It lies under ``spark.checkpoint.dir`` itself, as Spark gives each application a folder of its
+    own below that.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/tripcast-tables/{job}/{name}"

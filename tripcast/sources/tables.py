@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast.functions.columns import nan_to_null
 from tripcast.sources.schemas import SCHEMAS
@@ -25,3 +26,10 @@ def read_delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_report_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name)
             for name in ("deliveries", "food_orders", "restaurants", "couriers")}
+
+
+def files_state(spark: SparkSession, path: str) -> int:
+    """A number that changes when files of a table are added, replaced or removed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime")
+                           .cast("decimal(38,0)"))).first()[0]
