@@ -1,6 +1,6 @@
 """Vectorised scans of Arrow text columns: words, hashes and shingle sets of whole texts.
 
-Texts are read as UTF-8 bytes in slices of a few megabytes, so memory stays bounded whatever the
+Texts are read as UTF-8 bytes in slices of about a megabyte, so memory stays bounded whatever the
 size of an Arrow batch; a single longer text makes a slice of its own. A null text reads as empty.
 """
 
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 # Shingle hashes keep 52 bits: with 12 bits for the row of a slice they share one sortable integer.
 HASH_BITS = 52
