@@ -80,6 +80,7 @@ class Requests(NamedTuple):
     keys: np.ndarray
     counts: np.ndarray  # in the block's own training texts
     order: np.ndarray  # by shard, then by count: equal counts side by side compress well
+    place: np.ndarray  # in ``keys``, of every word and then of every pair that is not a first token
 
 
 def requests(found: Tokens, learn: np.ndarray, shards: int) -> Requests:
@@ -88,7 +89,7 @@ def requests(found: Tokens, learn: np.ndarray, shards: int) -> Requests:
                             return_inverse=True)
     counts = np.bincount(place[np.concatenate([learn, learn[~found.first]])],
                          minlength=len(keys)).astype(np.int32)
-    return Requests(keys, counts, np.lexsort((counts, _shard(keys, shards))))
+    return Requests(keys, counts, np.lexsort((counts, _shard(keys, shards))), place)
 
 
 def _ask(shards: int):
@@ -128,10 +129,11 @@ def _traverse(total: int, distinct: int, once: int, shards: int):
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = tokens(block["text"].combine_chunks())
         asked = requests(found, block["learn"].to_numpy(), shards)
-        keys, counts = asked.keys, np.empty(len(asked.keys), np.int64)
+        counts = np.empty(len(asked.keys), np.int64)
         counts[asked.order] = answers.sort_by("shard")["totals"].combine_chunks().flatten()
-        word = counts[np.searchsorted(keys, found.words)]
-        pair = np.where(found.first, 0, counts[np.searchsorted(keys, found.pairs)])
+        word = counts[asked.place[:len(found.words)]]
+        pair = np.zeros_like(word)
+        pair[~found.first] = counts[asked.place[len(found.words):]]
         context = np.zeros_like(word)
         context[1:] = np.where(found.first[1:], 0, word[:-1])
 
