@@ -67,8 +67,13 @@ def table_checks(name: str, df: DataFrame, declared: T.StructType,
 
 def orphan_count(name: str, check: str, child: DataFrame, key: str, parent: DataFrame,
                  parent_key: str) -> DataFrame:
-    """Rows of ``child`` whose key is absent from ``parent`` (an anti join; no broadcast hint)."""
-    n = child.join(parent.select(F.col(parent_key).alias(key)).distinct(), key, "left_anti").count()
+    """Rows of ``child`` whose key is absent from ``parent``.
+
+    Rows are counted per key before the anti join, so a very common key is one row in it.
+    """
+    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing = counts.join(parent.select(F.col(parent_key).alias(key)), key, "left_anti")
+    n = missing.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return child.sparkSession.createDataFrame([(name, check, n)],
                                               "table_name string, check string, n_rows long")
 
