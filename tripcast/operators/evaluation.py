@@ -7,10 +7,10 @@ aggregate, so adding models, datasets or segments adds groups, not scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.columns import round_half_even
+from tripcast.functions.columns import round_half_even, year_month
 
 EPSILON = 2.220446049250313e-16
 METRICS = ["R2", "MAE", "MAPE", "RMSE"]
@@ -27,11 +27,11 @@ def metric_aggregates() -> list:
             F.sqrt(F.avg(err * err)).alias("rmse")]
 
 
-def r2_from_sums() -> F.Column:
+def r2_from_sums(ss_res: str = "ss_res") -> F.Column:
     """1 - SS_res / SS_tot; null below 2 rows; for a constant target 1 if exact, else 0."""
     return (F.when(F.col("n_rows") < 2, F.lit(None).cast("double"))
-            .when(F.col("ss_tot") == 0, F.when(F.col("ss_res") == 0, 1.0).otherwise(0.0))
-            .otherwise(1 - F.col("ss_res") / F.col("ss_tot")))
+            .when(F.col("ss_tot") == 0, F.when(F.col(ss_res) == 0, 1.0).otherwise(0.0))
+            .otherwise(1 - F.col(ss_res) / F.col("ss_tot")))
 
 
 def regression_metrics(predictions: DataFrame, by: list[str]) -> DataFrame:
@@ -104,3 +104,46 @@ def predicted_vs_actual(test_predictions: DataFrame, segments: list[str], bins:
             .groupBy("segment_column", "level", "x_bin", "y_bin")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("range_lo", F.lit(lo)).withColumn("range_hi", F.lit(hi)))
+
+
+def compare_by_segment(rows: DataFrame, models: list[str], segments: list[str]) -> DataFrame:
+    """Means, RMSE and R2 of several predictions of ``y_true``, per segment level and for all rows.
+
+    ``models`` names the prediction columns, which all belong to the same rows.
+    """
+    levels = F.array(F.struct(F.lit("all").alias("column"), F.lit("all").alias("level")),
+                     *[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in segments])
+    y = F.col("y_true")
+    sums = (rows.select("y_true", *models, F.inline(levels)).groupBy("column", "level")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(y).alias("mean_actual"),
+                 (F.var_pop(y) * F.count(y)).alias("ss_tot"),
+                 *[F.avg(m).alias(f"{m}_mean") for m in models],
+                 *[F.sum((y - F.col(m)) ** 2).alias(f"{m}_ss") for m in models]))
+    return sums.select("column", "level", "n_rows", "mean_actual", *[f"{m}_mean" for m in models],
+                       *[F.sqrt(F.col(f"{m}_ss") / F.col("n_rows")).alias(f"{m}_rmse") for m in models],
+                       *[r2_from_sums(f"{m}_ss").alias(f"{m}_r2") for m in models])
+
+
+def error_drift(predictions: DataFrame, numbers: list[str], categories: list[str]) -> DataFrame:
+    """Error measures and feature histograms per month of ``order_placed_at``, in one pass.
+
+    Numbers are binned by whole units, with ``missing`` for null. A histogram row holds the bin's share
+    of the month's rows; error rows have the bin ``all``.
+    """
+    def entry(item, level):
+        return F.struct(F.lit(item).cast("string").alias("item"), level.alias("bin"))
+
+    entries = F.array(
+        entry(None, F.lit("all")), *[entry(c, F.col(c)) for c in categories],
+        *[entry(c, F.coalesce(F.floor(c).cast("string"), F.lit("missing"))) for c in numbers])
+    sums = (predictions.select(year_month(F.col("order_placed_at")).alias("year_month"),
+                               "y_true", "y_pred", F.inline(entries))
+            .groupBy("year_month", "item", "bin").agg(*metric_aggregates())
+            .withColumn("r2", r2_from_sums()))
+    month = F.sum("n_rows").over(Window.partitionBy("year_month", "item"))
+    errors = F.array(*[F.struct(F.lit(m).alias("item"), F.col(m.lower()).alias("value")) for m in METRICS])
+    share = F.array(F.struct(F.col("item"), F.col("share").alias("value")))
+    return (sums.withColumn("share", F.col("n_rows") / month)
+            .select("year_month", "bin", "n_rows",
+                    F.inline(F.when(F.col("item").isNull(), errors).otherwise(share)))
+            .select("year_month", "item", "bin", "n_rows", "value"))

@@ -55,6 +55,11 @@ DELIVERY_TIMES = T.StructType([
     T.StructField("Delivery_Time_min", T.LongType()),
 ])
 
+ORDER_TIMES = T.StructType([
+    T.StructField("Order_ID", T.LongType()),
+    T.StructField("order_placed_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "couriers": COURIERS,
     "restaurants": RESTAURANTS,
