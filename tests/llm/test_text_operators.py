@@ -178,6 +178,25 @@ def test_main_text_without_the_parts_beside_it(spark):
     assert (found[2], found[3], found[4]) == ("", "", "plain < text")
 
 
+def test_main_text_inside_parts_named_like_those_beside_it():
+    # The pages are made up for the test.
+    text = "The first part of the story, told at some length.\nThe second part, told as well."
+    story = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    beside = ("<div class='site-footer'>About us.</div><div id=comments-area><article><p>I disagree."
+              "</p></article></div><p class='ad-banner'>Buy, now.</p>")
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<div id=no-comments>", "</div>"),
+                       ("<div class='page widget'>", "</div>"), ("<form id=search>", "</form>"),
+                       ("<div class=social><article>", "</article></div>"),
+                       ("<main><div class=search>", "</div></main>")]:
+        if start.startswith("<form"):
+            start, end = start + "<main>", "</main>" + end
+        for page in (start + story + end + beside, beside + start + story + beside + end):
+            assert main_text.main_text(page) == text, page
+    # A long discussion stays out when the article is marked.
+    talk = f"<section class=comments>{story * 9}</section>"
+    assert main_text.main_text(f"<article>{story}</article>{talk}") == text
+
+
 def test_language_and_quality_on_held_out_texts(spark, docs, none):
     known = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,12 +31,16 @@ RAW = frozenset("script style textarea title noscript template iframe svg".split
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
-#: Words in a class, id or role that name a part beside the article.
+ARTICLE = frozenset(("article", "main"))
+#: Words that name a part beside the article when they make up a whole class, id or role.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "cookie cookies consent footer masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo related respond share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget complementary contentinfo search".split())
+#: Words that may stand beside those in a name: site-footer, comments-area.
+PLACE_NAMES = frozenset("area article block box container entry inner item items link links list "
+                        "page post section site top wrap wrapper".split())
 _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 "
                       "h6 header hr main nav ol p pre section table ul".split())
 _CLOSES_OWN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -48,39 +52,85 @@ class Block(NamedTuple):
     text: str
 
 
-def _beside(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element stands beside the article by its tag or by its names."""
-    if tag in ASIDE or tag == "header" and not inside_article:
-        return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(word in ASIDE_NAMES for found in _NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(found).lower()))
+class Place(NamedTuple):
+    """Where the parser stands."""
+
+    hidden: bool = False
+    #: Start of the innermost article or main element, 0 outside of them.
+    article: int = 0
+    #: Start of the innermost element that stands beside the article unless it holds it, or 0.
+    beside: int = 0
+
+
+def _named_beside(attributes: str) -> bool:
+    """Whether a whole class, id or role names a part beside the article."""
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""} - PLACE_NAMES
+            if words and words <= ASIDE_NAMES:
+                return True
+    return False
+
+
+def _holders(sizes: Counter, around: dict[int, int]) -> set[int]:
+    """Elements that hold the article, though their tag or name says that they stand beside it.
+
+    The article is the article or main element with the most text of its own. The text outside of
+    such elements competes with them if all of them are in doubt themselves.
+    """
+    certain = any(article and not beside and size for (article, beside), size in sizes.items())
+    texts: Counter = Counter()
+    for (article, _), size in sizes.items():
+        if article or not certain:
+            texts[article] += size
+    if not texts:
+        return set()
+    longest = max(texts, key=texts.__getitem__)
+    held = {start: sizes[longest, start] for start in around}
+    for start in reversed(around):  # inner elements come after those around them
+        if around[start]:
+            held[around[start]] += held[start]
+    # Forms have negative numbers: they can enclose a whole page, but text alone does not show it.
+    return {start for start, size in held.items()
+            if 2 * size > texts[longest] and (longest or start > 0)}
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks outside of the parts beside the article, in page order."""
+    found, sizes, around = _parse(page, set())
+    holders = _holders(sizes, around) if around else None
+    return _parse(page, holders)[0] if holders else found
+
+
+def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int, int]]:
+    """Text blocks, the length of text by article and element beside it, and what is around those."""
     found: list[Block] = []
-    stack: list[tuple[str, bool]] = []
+    sizes: Counter = Counter()
+    around: dict[int, int] = {}
+    # Tag and start of each open element, and the place around it.
+    stack: list[tuple[str, int, Place]] = []
     pieces: list[str] = []
-    hidden = 0
+    here = Place()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(Block(tuple(t for t, _ in stack if t not in INLINE), text))
+            found.append(Block(tuple(t for t, _, _ in stack if t not in INLINE), text))
 
     def pop(until: int) -> None:
-        nonlocal hidden
-        while len(stack) > until:
-            hidden -= stack.pop()[1]
+        nonlocal here
+        here = stack[until][2]
+        del stack[until:]
 
     at = 0
     while at < len(page):
         markup = _MARKUP.search(page, at)
-        if not hidden:
-            pieces.append(page[at:markup.start() if markup else len(page)])
+        if not here.hidden:
+            piece = page[at:markup.start() if markup else len(page)]
+            sizes[here.article, here.beside] += len(piece.strip())
+            if not here.beside:
+                pieces.append(piece)
         if not markup:
             break
         at = markup.end()
@@ -89,10 +139,10 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag not in INLINE:
             flush()
-        elif tag == "br" and not hidden:
+        elif tag == "br" and not here.hidden and not here.beside:
             pieces.append(" ")
         if closing:
-            places = [i for i, (t, _) in enumerate(stack) if t == tag]
+            places = [i for i, (t, _, _) in enumerate(stack) if t == tag]
             if places:
                 pop(places[-1])
             continue
@@ -110,11 +160,19 @@ def blocks(page: str) -> list[Block]:
             if stack[place][0] not in INLINE and (tag in _CLOSES_P or stack[place][0] in
                                                   ("ul", "ol", "dl", "table")):
                 break
-        aside = _beside(tag, attributes, any(t in ("article", "main") for t, _ in stack))
-        stack.append((tag, aside))
-        hidden += aside
+        stack.append((tag, at, here))
+        if tag in ARTICLE:
+            here = here._replace(article=at)
+        elif tag == "form" or "=" in attributes and tag not in ("html", "body") and _named_beside(
+                attributes):
+            start = -at if tag == "form" else at
+            if start not in holders:
+                around[start] = here.beside
+                here = here._replace(beside=start)
+        if tag in ASIDE and tag != "form" or tag == "header" and not here.article:
+            here = here._replace(hidden=True)
     flush()
-    return found
+    return found, sizes, around
 
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
