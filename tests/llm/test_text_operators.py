@@ -178,6 +178,21 @@ def test_main_text_without_the_parts_beside_it(spark):
     assert (found[2], found[3], found[4]) == ("", "", "plain < text")
 
 
+def test_main_text_with_title_lists_and_tables():
+    # The pages are made up for the test.
+    long = "One, two, three; four: five. " * 12
+    story = (f"<header><h1>A title</h1><div>By A. Writer</div></header><div><p>{long}</p><p>{long}</p>"
+             "<ul><li>Salt<li><a href=/p>Pepper</a></ul></div><section><h2>Sizes</h2><table><tr><th>Cup"
+             "<td>2 dl</table><blockquote>So be it</blockquote></section>")
+    text = "\n".join(["A title", "By A. Writer", long.strip(), long.strip(), "Salt", "Pepper", "Sizes",
+                      "Cup", "2 dl", "So be it"])
+    links = "<div><ul><li><a href=/1>Start</a><li><a href=/2>Towns</a></ul></div>"
+    unmarked = story.replace("header>", "div>")
+    for page in (f"<article>{story}</article>", f"<main><article>{story}</article></main>",
+                 f"<div>{unmarked}</div>"):
+        assert main_text.main_text(f"<body>{links}{page}{links}</body>") == text, page
+
+
 def test_main_text_inside_parts_named_like_those_beside_it():
     # The pages are made up for the test.
     text = "The first part of the story, told at some length.\nThe second part, told as well."

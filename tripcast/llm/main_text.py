@@ -3,7 +3,8 @@
 A page is a list of text blocks, each at the end of a path of tags from the root. Text length and
 punctuation are summed per path and divided by the number of blocks, smoothed over the paths that
 hang from the same parent, fused into one score and compared with a threshold relative to the page's
-best path. Parts that HTML itself marks as something else (navigation, forms, scripts), or whose
+best path. The paths that reach it show which element holds the content, and all text in that element
+is kept: titles, lists and tables too. Parts that HTML itself marks as something else (navigation, forms, scripts), or whose
 class, id or role names them so, take no part.
 """
 
@@ -32,6 +33,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+KEPT = ARTICLE | {"h1"}
 #: Words that name a part beside the article when they make up a whole class, id or role.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -41,6 +43,8 @@ ASIDE_NAMES = frozenset(
 #: Words that may stand beside those in a name: site-footer, comments-area.
 PLACE_NAMES = frozenset("area article block box container entry inner item items link links list "
                         "page post section site top wrap wrapper".split())
+#: Elements that can hold a whole article.
+CONTAINERS = frozenset("html body main article section div td form center".split())
 _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 "
                       "h6 header hr main nav ol p pre section table ul".split())
 _CLOSES_OWN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -50,12 +54,17 @@ _CLOSES_OWN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    #: Start of each element on the path.
+    starts: tuple[int, ...]
+    #: Length of the text in links.
+    linked: int
 
 
 class Place(NamedTuple):
     """Where the parser stands."""
 
     hidden: bool = False
+    link: bool = False
     #: Start of the innermost article or main element, 0 outside of them.
     article: int = 0
     #: Start of the innermost element that stands beside the article unless it holds it, or 0.
@@ -110,13 +119,17 @@ def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int
     # Tag and start of each open element, and the place around it.
     stack: list[tuple[str, int, Place]] = []
     pieces: list[str] = []
+    linked = 0
     here = Place()
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(Block(tuple(t for t, _, _ in stack if t not in INLINE), text))
+            path = [(t, start) for t, start, _ in stack if t not in INLINE]
+            found.append(Block(tuple(t for t, _ in path), text, tuple(s for _, s in path), linked))
+        linked = 0
 
     def pop(until: int) -> None:
         nonlocal here
@@ -131,6 +144,7 @@ def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int
             sizes[here.article, here.beside] += len(piece.strip())
             if not here.beside:
                 pieces.append(piece)
+                linked += here.link and len(piece.strip())
         if not markup:
             break
         at = markup.end()
@@ -161,6 +175,8 @@ def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int
                                                   ("ul", "ol", "dl", "table")):
                 break
         stack.append((tag, at, here))
+        if tag == "a" and "href" in attributes.lower():
+            here = here._replace(link=True)
         if tag in ARTICLE:
             here = here._replace(article=at)
         elif tag == "form" or "=" in attributes and tag not in ("html", "body") and _named_beside(
@@ -175,12 +191,41 @@ def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int
     return found, sizes, around
 
 
+def _shared(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+    """How many elements two paths have in common."""
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _content_depth(found: list[Block], best: list[Block]) -> int:
+    """Length of the path to the element that holds the content, on the path of the first best block."""
+    path, _, starts, _ = best[0]
+    depth = min(_shared(starts, block.starts) for block in best)
+    while depth and path[depth - 1] not in CONTAINERS:
+        depth -= 1
+    if not ARTICLE.isdisjoint(path[:depth]):
+        return depth
+    # Without a marked article the elements around belong to it until one adds mostly links.
+    added = [[0, 0] for _ in range(len(path) + 1)]
+    for block in found:
+        sums = added[_shared(starts, block.starts)]
+        sums[0] += len(block.text)
+        sums[1] += block.linked
+    while depth and 2 * added[depth - 1][1] <= added[depth - 1][0]:
+        depth -= 1
+    return depth
+
+
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
-    """Blocks on the content paths of a page, one per line."""
+    """All text of the element that holds a page's content, one block per line.
+
+    Main headings and marked articles are kept wherever they stand.
+    """
     found = blocks(page)
+    if not found:
+        return ""
     by_path: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
     by_parent: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in found:
+    for path, text, _, _ in found:
         for sums in (by_path[path], by_parent[path[:-1]]):
             sums[0] += len(text)
             sums[1] += len(_PUNCTUATION.findall(text))
@@ -192,8 +237,12 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
         ratio = (size / count + near[0] / near[2]) / 2
         marked = (marks / count + near[1] / near[2]) / 2
         score[path] = (ratio * (1 + marked)) ** 0.5
-    least = threshold * max(score.values(), default=0)
-    return "\n".join(text for path, text in found if score[path] >= least)
+    least = threshold * max(score.values())
+    best = [block for block in found if score[block.path] >= least]
+    content = best[0].starts[:_content_depth(found, best)]
+    return "\n".join(block.text for block in found
+                     if block.starts[:len(content)] == content
+                     or not KEPT.isdisjoint(block.path))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html",
