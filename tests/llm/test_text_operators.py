@@ -91,6 +91,14 @@ def test_one_document_of_each_group_stays(docs, none):
     assert shingle_join.one_per_group(none).count() == 0
 
 
+def test_short_near_copies_are_never_missed(spark):
+    # Two texts of n and n - 1 words share all but one of their n - 4 shingles.
+    texts = [sentence(1000 + i, 9 + i % 6) for i in range(60)]
+    rows = [row for i, t in enumerate(texts) for row in ((i, t), (100 + i, t.rpartition(" ")[0]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    assert sorted(r.doc_id for r in shingle_join.one_per_group(table).collect()) == list(range(60))
+
+
 def test_encoding_equals_the_public_library(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

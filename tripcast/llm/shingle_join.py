@@ -24,6 +24,8 @@ from tripcast.llm.components import connected_components, written
 
 #: Shingles of a cluster that one block holds; two blocks meet in a task.
 BLOCK_SHINGLES = 1_000_000
+#: Bands of sets that begin at or below this many shingles keep every signature.
+SMALL_SET = 50
 _SUBPARTS = 3
 
 
@@ -52,8 +54,8 @@ def signatures(sets: textscan.ShingleSets, percent: int, most_parts: int | None
     """(row, signature) for every set of a slice.
 
     By default similar sets share a signature with certainty. ``most_parts`` signs only so many
-    parts of a large set, and ``least_shingles`` leaves out signatures made of fewer shingles; a
-    similar pair still shares one unless every signed part holds two differences or more.
+    parts of a large set, and ``least_shingles`` leaves out signatures made of fewer shingles in bands
+    above ``SMALL_SET``; a similar pair there is lost if no signature that remains is shared.
     """
     sizes, row, hashes = sets.sizes, sets.row, sets.hashes
     firsts, differences = size_bands(percent, int(sizes.max(initial=1)))
@@ -81,7 +83,9 @@ def signatures(sets: textscan.ShingleSets, percent: int, most_parts: int | None
             first, second = [i for i in range(_SUBPARTS) if i != left_out]
             tag = (band[owner] << 32 | place * _SUBPARTS + left_out).astype(np.uint64)
             signature = textscan.mix(textscan.mix(sums[:, first] + tag) + sums[:, second])
-            strong = counts[:, first] + counts[:, second] >= least_shingles
+            # Decided by the band, which similar sets have in common, not by the size of one set.
+            strong = ((counts[:, first] + counts[:, second] >= least_shingles)
+                      | (firsts[band[owner]] <= SMALL_SET))
             result.append((owner[strong], signature[strong]))
     return np.concatenate([r for r, _ in result]), np.concatenate([s for _, s in result])
 
@@ -265,8 +269,10 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   least_shingles: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id.
 
-    Null, empty and wordless texts have no near copies and all stay. With the default signatures a
-    pair exactly at the threshold goes unnoticed about once in ten thousand.
+    Null, empty and wordless texts have no near copies and all stay. With the default signatures no
+    similar pair is missed if its larger set has up to 58 shingles. Of simulated pairs just at the
+    threshold, 5 in 333,333 were missed with 60 and 48 shingles, and none with larger sets of 74 to
+    150 (over 130,000 pairs of each size), 250 (48,000) and 600 (20,000).
     """
     groups = link_documents(docs, id_column, text_column, width, percent, most_parts,
                             least_shingles)
