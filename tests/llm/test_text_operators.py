@@ -154,6 +154,20 @@ def test_archives_hold_every_page(spark, none):
          None if r.payload is None else bytes(r.payload)) for r in found)
 
 
+@pytest.mark.parametrize("stored", [b"<p>sAme</p>", b"<p>same</p> "])
+def test_archives_with_a_wrong_payload_fail(spark, tmp_path, stored):
+    # The payload is altered on purpose after its digest and length were taken.
+    payload = b"<p>same</p>"
+    code = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    whole = warc.record(1, "u", payload, code, None, "2024-01-01T00:00:00Z")
+    head, _, block = whole.partition(b"\r\n\r\n")
+    block = block.replace(payload, stored)
+    head = head.rpartition(b" ")[0] + f" {len(block) - 4}\r\n\r\n".encode()
+    (tmp_path / "part-0").write_bytes(b"".join(warc.compress(iter([head + block]))))
+    with pytest.raises(Exception, match="differs from its headers"):
+        warc.read_archives(spark, str(tmp_path), with_payload=False).collect()
+
+
 def test_quality_statistics_and_rules(spark, docs, none):
     for row in quality_rules.with_statistics(docs).collect():
         words = WORD.findall(row.text or "")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import datetime
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -151,7 +152,8 @@ def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.Long
     """One row per record: id, url, type, payload digest and bytes, the id it revisits, and payload.
 
     ``payload_bytes`` is the length of the full payload, for revisits too; their ``payload`` is null,
-    as is every payload without ``with_payload``.
+    as is every payload without ``with_payload``. Reading fails at a stored payload whose digest or
+    length differs from its headers.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to",
@@ -165,6 +167,11 @@ def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.Long
                     http, _, payload = block.partition(b"\r\n\r\n")
                     length = int(http.rpartition(b"Content-Length: ")[2])
                     revisit = head["WARC-Type"] == "revisit"
+                    if not revisit:
+                        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                        if (head["WARC-Payload-Digest"], length) != (f"sha1:{digest}", len(payload)):
+                            raise ValueError(
+                                f"the payload of {head['WARC-Record-ID']} differs from its headers")
                     own = lambda key: head[key][len(ID_PREFIX) + 1:-1] if key in head else None
                     rows.append((own("WARC-Record-ID") or None, head.get("WARC-Target-URI"),
                                  head["WARC-Type"], head["WARC-Payload-Digest"][5:], length,
