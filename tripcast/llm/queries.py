@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripcast.llm import (bpe, decontamination, language_id, language_model, main_text,
-                          quality_model, quality_rules, repeated_spans, shingle_join, warc)
+from tripcast.llm import (bpe, collocations, decontamination, language_id, language_model,
+                          main_text, quality_model, quality_rules, repeated_spans, shingle_join,
+                          warc)
 from tripcast.session import work_dir
 
 
@@ -97,3 +98,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every text under a model of four of five folds."""
     return language_model.score_texts(read(spark, tables_dir, "documents"), fold(5) != 1)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two to four words that hold together most firmly, per language."""
+    return collocations.mine(read(spark, tables_dir, "documents"))
