@@ -6,14 +6,17 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tripcast.llm import (bpe, collocations, decontamination, language_id, language_model,
-                          main_text, quality_model, quality_rules, repeated_spans, shingle_join,
-                          warc)
+from tripcast.llm import (bpe, collocations, decontamination, id_files, language_id,
+                          language_model, main_text, quality_model, quality_rules, repeated_spans,
+                          shingle_join, warc)
+from tripcast.llm.components import written
 from tripcast.session import work_dir
 
 
 #: File name of the word-level vocabulary in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
+#: The byte-level vocabulary there.
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +106,13 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of two to four words that hold together most firmly, per language."""
     return collocations.mine(read(spark, tables_dir, "documents"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text's token ids written to packed files in order of documents, and read back."""
+    folder = work_dir(spark, "token-ids")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    id_files.write_ids(read(spark, tables_dir, "documents"), vocabulary, folder)
+    found = written(id_files.read_ids(spark, folder, with_ids=False).drop("ids"), "token-id-rows")
+    return id_files.with_starts(found).select(
+        F.col("document").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
