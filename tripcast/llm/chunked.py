@@ -23,10 +23,13 @@ from tripcast.llm.bpe import byte_symbols
 #: Distinct pieces and their ids that a worker keeps, at most; it then starts anew.
 KEPT_PIECES = 500_000
 
+JOINED_PIECES = 200
 #: Stands for a space in the tokens of SentencePiece.
 _MARK = "\u2581"
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
 class Tokens(NamedTuple):
@@ -54,12 +57,15 @@ def _split(ids: list[int], sizes: np.ndarray, pieces: list[bytes]) -> tuple[np.n
 class ByteLibrary:
     """Byte-level vocabulary of the ``tokenizers`` library; its tokens always spell the text.
 
-    With ``plain_specials`` the names of special tokens in a text are text like any other.
+    With ``plain_specials`` the names of special tokens in a text are text like any other. The
+    vocabulary's rule for splitting text also parts letters from what follows them.
     """
 
     def __init__(self, path: str, plain_specials: bool = False):
         import tokenizers
 
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = tokenizers.Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
@@ -68,12 +74,17 @@ class ByteLibrary:
             spec = json.load(file)
         byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.whole = [] if plain_specials else [name.encode() for name in special]
         tokens = {i: t.encode() for t, i in special.items()} | {
             i: bytes(map(byte_of.__getitem__, t))
             for t, i in spec["model"]["vocab"].items() if t not in special}
         self.token_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.sizes = np.array([*map(len, self.token_bytes)], np.int64)
 
+    def parts_letters(self, data: bytes) -> bool:
+        """Whether a text can be cut after letters: not inside the name of a special token."""
+        return not any(name in data for name in self.whole)
+
     def encode(self, pieces: list[bytes]) -> Coded:
         ids, counts = np.empty(0, np.int32), np.zeros(len(pieces), np.int64)
         follows = np.fromiter((_SPACE[p[0]] for p in pieces), bool, len(pieces))
@@ -81,8 +92,12 @@ class ByteLibrary:
         for piece, follow in zip(pieces, follows.tolist()):
             parts[follow].append(piece)
         if parts[1]:
-            joined = self.library.encode(b"".join(parts[1]).decode(), add_special_tokens=False)
-            ids, counts[follows] = _split(joined.ids, self.sizes, parts[1])
+            # The library takes many short texts in less time than a long one.
+            joined = self.library.encode_batch_fast(
+                [b"".join(parts[1][i:i + JOINED_PIECES]).decode()
+                 for i in range(0, len(parts[1]), JOINED_PIECES)], add_special_tokens=False)
+            ids, counts[follows] = _split([*chain.from_iterable(e.ids for e in joined)],
+                                          self.sizes, parts[1])
         if not parts[0]:
             return Coded(ids, counts, np.ones(len(pieces), bool))
         # What starts a text has no white space in front that would part it from other pieces.
@@ -114,6 +129,9 @@ class PieceLibrary:
         self.sizes = np.array([*map(len, self.token_bytes)], np.int64)
         self.lead = len(self.library.encode("a"))
 
+    def parts_letters(self, data: bytes) -> bool:
+        return False
+
     def _ids(self, piece: bytes) -> list[int]:
         # A letter in front takes the added space and never joins the white space that follows it.
         return self.library.encode("a" + piece.decode(), num_threads=1)[self.lead:]
@@ -133,8 +151,11 @@ class PieceLibrary:
         return Coded(*map(np.concatenate, zip(self.encode(pieces[:half]), self.encode(pieces[half:]))))
 
 
-def cuts(part: textscan.Slice) -> np.ndarray:
-    """Starts of all pieces of a slice: rows, and white space after anything else."""
+def cuts(part: textscan.Slice, after_letters: bool = False) -> np.ndarray:
+    """Starts of all pieces of a slice: rows, and white space after anything else.
+
+    With ``after_letters`` also other signs and digits that follow a letter (within ASCII).
+    """
     data = part.data
     if not len(data):
         return np.empty(0, np.int64)
@@ -149,6 +170,9 @@ def cuts(part: textscan.Slice) -> np.ndarray:
                 | (third == 0xE2) & ((second == 0x80) | (second == 0x81))
                 | (third == 0xE1) & (second == 0x9A) | (third == 0xE3) & (second == 0x80))
         start &= ~wide
+    if after_letters:
+        letter = _LETTER[data]
+        start[1:] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     start[part.offsets[:-1][part.offsets[:-1] < part.offsets[1:]]] = True
     return np.flatnonzero(start)
 
@@ -186,7 +210,8 @@ class Encoder:
 
     def encode(self, part: textscan.Slice) -> tuple[Tokens, np.ndarray]:
         """Tokens of every row, and whether they spell the row's bytes."""
-        starts = cuts(part)
+        data = part.data.tobytes()
+        starts = cuts(part, self.library.parts_letters(data))
         ends = np.append(starts[1:], len(part.data))[:len(starts)]
         hashes = textscan.span_hash(textscan.prefix_hash(part.data), starts, ends)
         keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
@@ -195,7 +220,6 @@ class Encoder:
             self.forget()
             known[:] = False
         if not known.all():
-            data = part.data.tobytes()
             new = first[~known]
             self.learn(keys[~known], [data[a:b] for a, b in zip(starts[new].tolist(),
                                                                  ends[new].tolist())])

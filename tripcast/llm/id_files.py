@@ -31,7 +31,7 @@ MAGIC = 0x3842_4449_5330_3031
 SEPARATOR = "\0" * 8
 BLOCK_IDS = 1024
 #: Text per file, so that a task can read a file whole.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 
 #: Values per word by selector, and their width in bits. Selector 0 marks an escape.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -175,7 +175,7 @@ def write_ids(docs: DataFrame, vocabulary: str, folder: str, end_id: int = 0,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = chunked.encoder(chunked.ByteLibrary, SparkFiles.get(name))
         for batch in batches:
-            for part in textscan.slices(batch.column(1), 4 << 20, 1 << 16):
+            for part in textscan.slices(batch.column(1), 2 << 20):
                 tokens, _ = encoder.encode(part)
                 counts = np.diff(tokens.bounds) + 1
                 closed = np.full(counts.sum(), end_id, np.int64)
@@ -206,12 +206,14 @@ def read_ids(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFra
                     sums = [zlib.crc32(data[4 * a:4 * b])
                             for a, b in zip((ends - counts).tolist(), ends.tolist())]
                     lists = pa.ListArray.from_arrays(
-                        pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int64)))
+                        pa.array(np.append(0, ends), pa.int32()),
+                        pa.array(ids.view(np.int64))) if with_ids else pa.nulls(
+                            len(counts), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number.as_py()] * len(counts), pa.int32()),
                          pa.array(before + ends - counts), documents, pa.array(counts),
                          pa.array(sums, pa.int64()),
-                         lists if with_ids else pa.nulls(len(counts), lists.type)],
+                         lists],
                         names=["file", "place", "document", "n_tokens", "crc32", "ids"])
                     before += int(counts.sum())
 
