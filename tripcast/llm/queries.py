@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripcast.llm import (bpe, collocations, decontamination, id_files, language_id,
                           language_model, main_text, quality_model, quality_rules, repeated_spans,
-                          shingle_join, warc)
+                          shingle_join, token_alignment, warc)
 from tripcast.llm.components import written
 from tripcast.session import work_dir
 
@@ -17,6 +17,8 @@ from tripcast.session import work_dir
 VOCABULARY = "word_bpe_49k.json"
 #: The byte-level vocabulary there.
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+#: The SentencePiece vocabulary there.
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,3 +118,11 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = written(id_files.read_ids(spark, folder, with_ids=False).drop("ids"), "token-id-rows")
     return id_files.with_starts(found).select(
         F.col("document").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every text."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        read(spark, tables_dir, "documents"), os.path.join(folder, BYTE_VOCABULARY),
+        os.path.join(folder, PIECE_VOCABULARY), with_groups=False).drop("groups")
