@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.columns import nan_to_null
+from tripcast.operators import backtests
 from tripcast.operators import evaluation as EV
 from tripcast.operators import features as FE
 from tripcast.operators import models as MD
 from tripcast.operators import outliers as O
 from tripcast.operators.current import current_deliveries
+from tripcast.plans.features import prepared_rows
 from tripcast.plans.modelling import (LASSO, SEGMENTS, fitted, modelling_session, prediction_rows,
                                       save_model)
 from tripcast.session import work_dir
@@ -115,3 +117,15 @@ def late_delivery_review(spark: SparkSession, tables_dir: str) -> DataFrame:
      .agg(F.avg("actual_min").alias("mean_actual_min"), F.avg("expected_min").alias("mean_expected_min"))
      .write.mode("overwrite").parquet(f"{out}/areas"))
     return reviewed
+
+
+def retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly error of a lasso refitted on all earlier orders, and of one fitted before 2025."""
+    times = spark.read.schema(ORDER_TIMES).parquet(table_path(tables_dir, "order_times"))
+    return backtests.retraining_backtest(prepared_rows(spark, tables_dir), times)
+
+
+def region_transfer_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error in each customer area of models fitted on all other areas."""
+    return backtests.region_transfer_test(
+        current_deliveries(read_table(spark, tables_dir, "deliveries")))
