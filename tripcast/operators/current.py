@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,17 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
             .drop("_version_rank"))
 
 
+def current_deliveries_since(deliveries: DataFrame, start: Column) -> DataFrame:
+    """Current records of the deliveries placed since ``start``.
+
+    Ids with any version placed since then are looked up first, by a filter that reaches the scan.
+    Only versions of these ids are then compared, so the rest of the log is not sorted.
+    """
+    recent = F.col("order_placed_at") >= start
+    ids = deliveries.where(recent).select("delivery_id").distinct()
+    return current_deliveries(deliveries.join(ids, "delivery_id", "left_semi")).where(recent)
+
+
 CURRENT_DELIVERIES_SQL = """
 current_deliveries AS (
   SELECT * EXCLUDE (version_rank) FROM (

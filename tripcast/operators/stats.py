@@ -21,17 +21,71 @@ NUMERIC_WITH_TARGET = NUMERIC_FEATURES + [TARGET]
 
 # ---------------------------------------------------------------- A1
 
+def exact_medians(rows: DataFrame, cols: list[str], accuracy: int = 10_000) -> dict[str, float | None]:
+    """The exact median of each column, without a task that sees all of its values.
+
+    The one or two middle ranks are enclosed between two approximate percentiles. Counting the rows
+    below, at and between both shows where a rank lies; the search goes on strictly between them,
+    where a small share of the rows is left, until a percentile is the wanted value itself.
+    """
+    value = {c: F.col(c).cast("double") for c in cols}
+    counts = rows.agg(*[F.count(value[c]).alias(c) for c in cols]).first()
+    found: dict[tuple[str, int], float] = {}
+    # Wanted rank: (lower end, upper end, rank between them, rows between them); ends are outside.
+    open_ranks = {(c, rank): (None, None, rank, counts[c])
+                  for c in cols if counts[c] for rank in {(counts[c] - 1) // 2, counts[c] // 2}}
+
+    def between(c: str, low: float | None, high: float | None):
+        x = value[c]
+        inside = x.isNotNull()
+        if low is not None:
+            inside &= x > F.lit(low)
+        if high is not None:
+            inside &= x < F.lit(high)
+        return F.when(inside, x)
+
+    while open_ranks:
+        wanted = list(open_ranks.items())
+        percentiles = rows.agg(*[
+            F.percentile_approx(between(c, low, high), [
+                max((rank + 0.5) / n - 2 / accuracy, 0.0), min((rank + 0.5) / n + 2 / accuracy, 1.0)],
+                accuracy).alias(f"p{i}")
+            for i, ((c, _), (low, high, rank, n)) in enumerate(wanted)]).first()
+        sizes = rows.agg(*[
+            F.count_if(test).alias(f"{name}{i}")
+            for i, ((c, _), (low, high, _, _)) in enumerate(wanted)
+            for x, (first, last) in [(between(c, low, high), percentiles[i])]
+            for name, test in [("below", x < first), ("first", x == first),
+                               ("inner", (x > first) & (x < last)), ("last", x == last)]]).first()
+        for i, (key, (low, high, rank, n)) in enumerate(wanted):
+            first, last = percentiles[i]
+            edges = [sizes[f"below{i}"], sizes[f"first{i}"], sizes[f"inner{i}"]]
+            edges.append(sizes[f"last{i}"] if last > first else 0)
+            starts = [sum(edges[:k]) for k in range(5)]
+            part = next((k for k in range(4) if starts[k] <= rank < starts[k + 1]), 4)
+            del open_ranks[key]
+            if part in (1, 3):
+                found[key] = first if part == 1 else last
+                continue
+            low, high = {0: (low, first), 2: (first, last), 4: (last, high)}[part]
+            size = n - starts[4] if part == 4 else edges[part]
+            open_ranks[key] = (low, high, rank - starts[part], size)
+    return {c: (found[c, (counts[c] - 1) // 2] + found[c, counts[c] // 2]) / 2 if counts[c] else None
+            for c in cols}
+
+
 def numeric_summary(prepared: DataFrame, cols: list[str] = NUMERIC_WITH_TARGET,
                     approximate: bool = False, places: int | None = 2) -> DataFrame:
     """Mean, median, sample deviation and mean +/- 3 deviations, one row per column.
 
-    ``approximate`` swaps the exact median (memory grows with distinct values)
-    for ``percentile_approx`` with rank error below 1%.
+    ``approximate`` swaps the exact median, which takes a few more passes, for
+    ``percentile_approx`` with rank error below 1%.
     """
+    medians = {} if approximate else exact_medians(prepared, cols)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        median = (F.percentile_approx(x, 0.5, 10_000) if approximate else F.median(x))
+        median = F.percentile_approx(x, 0.5, 10_000) if approximate else F.lit(medians[c])
         aggs += [F.avg(x).alias(f"mean_{c}"), median.cast("double").alias(f"median_{c}"),
                  F.stddev_samp(x).alias(f"std_{c}")]
     wide = prepared.agg(*aggs)

@@ -23,7 +23,7 @@ from tripcast.operators import evaluation as EV
 from tripcast.operators import features as FE
 from tripcast.operators import models as MD
 from tripcast.plans.features import ModellingInputs, modelling_inputs
-from tripcast.session import work_dir
+from tripcast.session import named_dir
 from tripcast.sources.schemas import KEY, TARGET
 from tripcast.sources.tables import files_state, table_path
 
@@ -72,10 +72,16 @@ def modelling_session(spark: SparkSession, tables_dir: str) -> Session:
     if key not in _SESSIONS:
         inputs = modelling_inputs(spark, tables_dir)
         inputs.split = inputs.split.persist(StorageLevel.MEMORY_AND_DISK)
-        _SESSIONS[key] = state, Session(spark, tables_dir, inputs, work_dir(spark, "modelling"))
+        _SESSIONS[key] = state, Session(spark, tables_dir, inputs, modelling_dir(spark, tables_dir))
     return _SESSIONS[key][1]
 
 
+def modelling_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where models and results of the present modelling table lie, for later applications too."""
+    state = files_state(spark, table_path(tables_dir, "delivery_times"))
+    return named_dir(spark, "modelling", f"{tables_dir.rstrip('/')}@{state}")
+
+
 def save_model(s: Session, model, name: str | None = None) -> str:
     path = f"{s.out_dir}/models/{name or model.name}"
     if hasattr(model, "pipeline"):
@@ -218,7 +224,7 @@ def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lasso analyses
 
-def _assembled(s: Session, rows: DataFrame) -> DataFrame:
+def assembled(s: Session, rows: DataFrame) -> DataFrame:
     """Rows through the encoding and assembler stages only (no regressor)."""
     model = fitted(s, LASSO)
     encoded = model.pipeline.stages[0].transform(MD.with_label(rows))
@@ -228,7 +234,7 @@ def _assembled(s: Session, rows: DataFrame) -> DataFrame:
 def validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test RMSE of the lasso refitted at each alpha."""
     s = modelling_session(spark, tables_dir)
-    data = _assembled(s, s.split).select("dataset", "features", "label").persist()
+    data = assembled(s, s.split).select("dataset", "features", "label").persist()
     train = data.where(F.col("dataset") == "train")
     rows = []
     for alpha in ALPHAS:
@@ -243,7 +249,7 @@ def validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lasso_grid_search_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold cross-validated RMSE per alpha; the best alpha is refitted and saved."""
     s = modelling_session(spark, tables_dir)
-    train = FE.kfold_assign(_assembled(s, s.train)).select("features", "label", "fold").persist()
+    train = FE.kfold_assign(assembled(s, s.train)).select("features", "label", "fold").persist()
     lasso = MD.lasso_regression(0.1)
     grid = ParamGridBuilder().addGrid(lasso.regParam, ALPHAS).build()
     cv = CrossValidator(estimator=lasso, estimatorParamMaps=grid,

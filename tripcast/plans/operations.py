@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import features as FE
 from tripcast.operators import quality as Q
-from tripcast.operators.models import FittedModel
+from tripcast.operators.models import ENC_PREFIX, FittedModel
 from tripcast.plans import reports as report_jobs
 from tripcast.plans.features import modelling_inputs
+from tripcast.plans.modelling import LASSO, fitted, modelling_dir, modelling_session
 from tripcast.session import named_dir, work_dir
 from tripcast.sources import ingest as IN
 from tripcast.sources.schemas import DELIVERIES, SCHEMAS
@@ -58,8 +61,8 @@ def model_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.model_input_problems(spark.read.parquet(table_path(tables_dir, "delivery_times")))
 
 
-def score_with_saved_model(spark: SparkSession, model_path: str, encoded_features: list[str],
-                           rows: DataFrame, quarantine_path: str) -> DataFrame:
+def score_with_saved_model(pipeline: PipelineModel, rows: DataFrame,
+                           quarantine_path: str) -> DataFrame:
     """Check rows, quarantine failures with a reason, and score the rest with a saved pipeline."""
     d = F.col("Distance_km")
     reason = (F.when(d.isNull() | F.isnan(d), "distance_missing")
@@ -68,18 +71,23 @@ def score_with_saved_model(spark: SparkSession, model_path: str, encoded_feature
     checked = rows.withColumn("reason", reason)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     passing = FE.fill_unknown(checked.where(F.col("reason").isNull()).drop("reason"))
-    model = FittedModel("saved", PipelineModel.load(model_path), encoded_features, False)
+    names = [c.removeprefix(ENC_PREFIX) for c in pipeline.stages[1].getInputCols()]
+    model = FittedModel("saved", pipeline, names, False)
     return model.score(passing).select("Order_ID", F.col("y_pred").alias("predicted_delivery_time_min"))
 
 
 def delivery_time_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every modelling row with the lasso saved by the training run."""
-    from tripcast.plans.modelling import LASSO, fitted, modelling_session
-    s = modelling_session(spark, tables_dir)
-    model = fitted(s, LASSO)
-    path = f"{s.out_dir}/models/{LASSO}"
-    rows = read_delivery_times(spark, tables_dir)
+    """Score every modelling row with the lasso that a training run has saved, in any application.
+
+    Only where no run has saved one for the present table is it fitted here.
+    """
+    path = f"{modelling_dir(spark, tables_dir)}/models/{LASSO}"
+    try:
+        pipeline = PipelineModel.load(path)
+    except (AnalysisException, Py4JJavaError):
+        pipeline = fitted(modelling_session(spark, tables_dir), LASSO).pipeline
     out = work_dir(spark, "batch_scoring")
-    scored = score_with_saved_model(spark, path, model.features, rows, f"{out}/quarantine")
+    scored = score_with_saved_model(pipeline, read_delivery_times(spark, tables_dir),
+                                    f"{out}/quarantine")
     scored.write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")

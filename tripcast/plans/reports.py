@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import reports as R
-from tripcast.operators.current import current_deliveries
+from tripcast.operators.current import current_deliveries, current_deliveries_since
 from tripcast.session import work_dir
 from tripcast.sources.tables import read_report_tables, read_table
 
@@ -19,7 +19,9 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slowest_customer_areas(spark: SparkSession, tables_dir: str,
                            as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
-    return R.slowest_customer_areas(_current(spark, tables_dir), as_of)
+    recent = current_deliveries_since(read_table(spark, tables_dir, "deliveries"),
+                                      R.slowest_areas_start(as_of))
+    return R.slowest_customer_areas(recent, as_of)
 
 
 def time_by_area_cuisine_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def fastest_active_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_revenue_area(spark: SparkSession, tables_dir: str,
                      as_of: dt.date = R.DEFAULT_AS_OF) -> DataFrame:
-    return R.top_revenue_area(_current(spark, tables_dir),
+    recent = current_deliveries_since(read_table(spark, tables_dir, "deliveries"),
+                                      R.top_revenue_start(as_of))
+    return R.top_revenue_area(recent,
                               read_table(spark, tables_dir, "food_orders"), as_of)
 
 

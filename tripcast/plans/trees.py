@@ -76,7 +76,7 @@ def lockstep_rows(train: DataFrame, with_cv: bool = True) -> DataFrame:
     return folded.withColumn("model_id", F.explode(F.concat(keep, F.array(F.lit(FINAL)))))
 
 
-def _native_columns(enc: FE.Encoding, rows: DataFrame) -> DataFrame:
+def native_columns(enc: FE.Encoding, rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.expr(e).alias(f"{MD.ENC_PREFIX}{n}") for n, e in enc.native_exprs()])
 
 
@@ -154,6 +154,16 @@ def with_target_statistics(rows: DataFrame, stats: dict, fold_col: str | None,
     return out
 
 
+def with_own_statistics(split: DataFrame) -> DataFrame:
+    """Encoded train and test rows with target statistics in place of categories."""
+    fold = (hash_unit32(f"{FE.SPLIT_SEED}:ts:", F.col(KEY)) % FE.N_FOLDS).cast("int")
+    rows = split.withColumns({"model_id": F.lit(FINAL), "_ts_fold": fold})
+    train = rows.where(F.col("dataset") == "train")
+    stats = fit_target_statistics(train)
+    return with_target_statistics(train, stats, "_ts_fold", model_col="model_id").unionByName(
+        with_target_statistics(rows.where(F.col("dataset") != "train"), stats, None))
+
+
 # ---------------------------------------------------------------- fits
 
 def _cv_means(scored: DataFrame) -> dict:
@@ -167,7 +177,7 @@ def _cv_means(scored: DataFrame) -> dict:
 def fit_boosted_family(name: str, train: DataFrame, enc: FE.Encoding, params: B.BoostParams,
                        target_statistics: bool, with_cv: bool = True,
                        max_bins: int = B.MAX_BINS) -> BoostedFitted:
-    rows = _native_columns(enc, lockstep_rows(train, with_cv))
+    rows = native_columns(enc, lockstep_rows(train, with_cv))
     stats = None
     if target_statistics:
         stats = fit_target_statistics(rows)
@@ -199,31 +209,6 @@ def fit_boosted_family(name: str, train: DataFrame, enc: FE.Encoding, params: B.
     return fitted
 
 
-def fit_boosted_many(name: str, train: DataFrame, enc: FE.Encoding, configs: list[B.BoostParams],
-                     target_statistics: bool, max_bins: int = B.MAX_BINS) -> list[BoostedFitted]:
-    """Several configurations on all train rows, trained in lockstep (no cross-validation)."""
-    rows = _native_columns(enc, FE.kfold_assign(train))
-    ids = F.array(*[F.lit(i) for i in range(len(configs))])
-    rows = rows.withColumn("model_id", F.explode(ids))
-    stats = None
-    if target_statistics:
-        stats = fit_target_statistics(rows)
-        rows = rows.withColumn("_ts_fold", (hash_unit32(f"{FE.SPLIT_SEED}:ts:", F.col(KEY))
-                                            % FE.N_FOLDS).cast("int"))
-        rows = with_target_statistics(rows, stats, "_ts_fold", model_col="model_id")
-    names = [f"{MD.ENC_PREFIX}{n}" for n in NATIVE_FEATURES]
-    categorical = [(n in CATEGORICAL_FEATURES) and not target_statistics for n in NATIVE_FEATURES]
-    levels = [len(enc.vocab[n]) if n in CATEGORICAL_FEATURES else 0 for n in NATIVE_FEATURES]
-    rows = rows.withColumn("label", F.col(TARGET).cast("double"))
-    bins = B.fit_bins(rows.where(F.col("model_id") == 0), names, categorical, max_bins, levels)
-    trained = B.train_lockstep(rows, bins, configs)
-    out = []
-    for i, model in enumerate(trained):
-        model.feature_names = list(NATIVE_FEATURES)
-        out.append(BoostedFitted(name, enc, model, _restrict_stats(stats, i)))
-    return out
-
-
 def _restrict_stats(stats: dict | None, model_id: int) -> dict | None:
     """Target statistics of one model, renumbered as the scoring model."""
     if stats is None:
