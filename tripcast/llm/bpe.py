@@ -11,6 +11,7 @@ step merges a pair in every word that still has one.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import unicodedata
@@ -193,28 +194,53 @@ def _ship(docs: DataFrame, vocabulary: str) -> str:
     return os.path.basename(vocabulary)
 
 
+def _encoding(name: str, kept: int, names: list[str]):
+    """Replaces the text that follows ``kept`` other columns by its ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(SparkFiles.get(name))
+        for batch in batches:
+            first = 0
+            for part in _text_slices(batch.column(kept)):
+                ids = encoder.encode(part.to_pylist())
+                others = [batch.column(i).slice(first, len(part)) for i in range(kept)]
+                first += len(part)
+                yield pa.RecordBatch.from_arrays([*others, ids], names=names)
+    return run
+
+
+def _decoding(name: str, at: int, names: list[str]):
+    """Adds the text of the ids in column ``at``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(SparkFiles.get(name), encoding="utf-8") as file:
+            spec = json.load(file)
+        words = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        tokens: list = [None] * (max(words.values()) + 1)
+        for token, place in words.items():
+            tokens[place] = token
+        table = pa.array(tokens, pa.string())
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                ids = part.column(at)
+                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                text = pc.binary_join(
+                    pa.ListArray.from_arrays(offsets, table.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, text], names=names)
+    return run
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text",
                  output: str = "token_ids") -> DataFrame:
     """``docs`` with ``output`` (array of int) in place of ``text_column``.
 
     Null and empty texts get an empty array. All other columns stay as they are.
     """
-    name = _ship(docs, vocabulary)
     kept = [c for c in docs.columns if c not in (text_column, output)]
     schema = T.StructType([*(docs.schema[c] for c in kept),
                            T.StructField(output, T.ArrayType(T.IntegerType()))])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(SparkFiles.get(name))
-        for batch in batches:
-            first = 0
-            for part in _text_slices(batch.column(len(kept))):
-                ids = encoder.encode(part.to_pylist())
-                others = [batch.column(i).slice(first, len(part)) for i in range(len(kept))]
-                first += len(part)
-                yield pa.RecordBatch.from_arrays([*others, ids], names=schema.names)
-
-    return docs.select(*kept, text_column).mapInArrow(run, schema)
+    return docs.select(*kept, text_column).mapInArrow(
+        _encoding(_ship(docs, vocabulary), len(kept), schema.names), schema)
 
 
 def decode_ids(docs: DataFrame, vocabulary: str, ids_column: str = "token_ids",
@@ -224,27 +250,36 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids_column: str = "token_ids",
     The vocabulary has no decoder of its own, so byte symbols and end-of-word marks stay visible.
     A null array gives an empty text.
     """
-    name = _ship(docs, vocabulary)
     kept = [c for c in docs.columns if c != output]
-    at = kept.index(ids_column)
     schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField(output, T.StringType())])
+    return docs.select(*kept).mapInArrow(
+        _decoding(_ship(docs, vocabulary), kept.index(ids_column), schema.names), schema)
+
+
+def _give_back_memory() -> None:
+    """Hand freed memory to the system: workers outlive their tasks and wait for others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str, text_column: str = "text",
+                      ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` in place of ``text_column``, as the two steps give them.
+
+    Both run in one Python worker per task, where two steps in a row would take two.
+    """
+    kept = [c for c in docs.columns if c not in (text_column, ids, decoded)]
+    schema = T.StructType([
+        *(docs.schema[c] for c in kept), T.StructField(ids, T.ArrayType(T.IntegerType())),
+        T.StructField(decoded, T.StringType())])
+    name = _ship(docs, vocabulary)
+    encode = _encoding(name, len(kept), schema.names[:-1])
+    decode = _decoding(name, len(kept), schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(name), encoding="utf-8") as file:
-            spec = json.load(file)
-        names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        tokens: list = [None] * (max(names.values()) + 1)
-        for token, place in names.items():
-            tokens[place] = token
-        table = pa.array(tokens, pa.string())
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                ids = part.column(at)
-                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-                text = pc.binary_join(
-                    pa.ListArray.from_arrays(offsets, table.take(ids.flatten())), " ")
-                yield pa.RecordBatch.from_arrays([*part.columns, text], names=schema.names)
+        yield from decode(encode(batches))
+        _give_back_memory()
 
-    return docs.select(*kept).mapInArrow(run, schema)
+    return docs.select(*kept, text_column).mapInArrow(run, schema)
