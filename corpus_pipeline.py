@@ -40,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, their number, and the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    coded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(docs, vocabulary)
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
