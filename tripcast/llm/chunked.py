@@ -215,15 +215,17 @@ class Encoder:
         ends = np.append(starts[1:], len(part.data))[:len(starts)]
         hashes = textscan.span_hash(textscan.prefix_hash(part.data), starts, ends)
         keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        known, _ = self.find(keys)
+        known, place = self.find(keys)
         if len(self.keys) + (~known).sum() > KEPT_PIECES:
             self.forget()
             known[:] = False
         if not known.all():
             new = first[~known]
+            # New pieces get the places after those that are kept, in the order of their keys.
+            place[~known] = len(self.keys) + np.arange(len(new))
             self.learn(keys[~known], [data[a:b] for a, b in zip(starts[new].tolist(),
                                                                  ends[new].tolist())])
-        place = self.find(keys)[1][inverse]
+        place = place[inverse]
         lengths = (self.starts[1:] - self.starts[:-1])[place]
         total = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.flat[np.repeat(self.starts[place] - total[:-1], lengths) + np.arange(total[-1])]

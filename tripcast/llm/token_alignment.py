@@ -12,6 +12,7 @@ Each pair of overlapping tokens is a link. Links are counted over the whole corp
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 from tripcast.llm import chunked, tally, textscan
 
 #: Every so many ends are looked up first; the ends between them gallop from there.
-ANCHOR_STEP = 32
+ANCHOR_STEP = 4
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -109,6 +110,7 @@ def _totals(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return totals * 2 + (totals == highest)
 
 
+@lru_cache(maxsize=1)
 def _spelling() -> pa.Array:
     """Every id below 65,536 in decimal with each of the signs that can follow it."""
     ids = [str(i) for i in range(1 << 16)]
