@@ -27,6 +27,7 @@ _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _OUTSIDE = _BREAK.copy()
 _OUTSIDE[[0x20, 0x09]] = True
+_SHORT = ~np.uint64(0xFF)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -75,14 +76,15 @@ class Phrases(NamedTuple):
 def phrases(found: Pieces, seeds: np.ndarray, longest: int) -> list[Phrases]:
     """All phrases of 1 to ``longest`` words; ``seeds`` tell the languages of the rows apart."""
     first = np.arange(len(found.starts))
-    keys, result = textscan.mix(found.hashes ^ seeds[found.row]), []
-    result.append(Phrases(first, keys))
+    keys = textscan.mix(found.hashes ^ seeds[found.row])
+    # Without the lowest byte fingerprints take less room on their way to be counted.
+    result = [Phrases(first, keys & _SHORT)]
     for size in range(2, longest + 1):
         whole = first + size - 1 < len(found.starts)
         whole[whole] = found.piece[first[whole]] == found.piece[first[whole] + size - 1]
         first = first[whole]
         keys = textscan.mix(keys[whole] * np.uint64(3) + found.hashes[first + size - 1])
-        result.append(Phrases(first, keys))
+        result.append(Phrases(first, keys & _SHORT))
     return result
 
 
