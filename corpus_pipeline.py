@@ -16,29 +16,39 @@ from tripcast.llm.queries import VOCABULARY, read
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the base rules and the rules learned from labels keep."""
+    """Documents that the base rules and the rules learned from labels keep.
+
+    Null, empty and very short texts go. Columns named like a statistic keep their own values.
+    """
     rules = quality_rules.fit_rules(docs, read(spark, tables_dir, "labels"))
-    return quality_rules.judge(docs, rules).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return quality_rules.judge(whole, rules).where("kept").select("document.*")
 
 
 def merge_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group linked by five-word shingles with a similarity of 0.8 or more."""
+    """One document of each group linked by five-word shingles with a similarity of 0.8 or more.
+
+    Repeated rows are copies of each other, so one of them stays.
+    """
     return shingle_join.one_per_group(docs)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the strings of 400 bytes that stand in another place too."""
+    """Texts without the strings of 400 bytes that stand in another place too.
+
+    A text that consists of such strings alone stays as an empty one.
+    """
     return repeated_spans.without_repeated_spans(docs).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; without items, all of them."""
     return decontamination.without_leaks(docs, read(spark, tables_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each text, their number, and the text that they decode to."""
+    """Token ids of each text, their number, and the text that they decode to; empty texts have none."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     coded = bpe.encode_and_decode(docs, vocabulary)
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -154,6 +154,15 @@ def test_archives_hold_every_page(spark, none):
          None if r.payload is None else bytes(r.payload)) for r in found)
 
 
+def test_archives_are_cut_at_their_limit():
+    records = [warc.record(i, "u", os.urandom(300), "X", None, "2024-01-01T00:00:00Z") for i in range(50)]
+    parts = list(warc.archives(iter(records), limit=5000))
+    assert len(parts) > 4 and max(map(len, parts)) < 8000
+    ids = [head["WARC-Record-ID"] for part in parts for head, _ in warc.read_records(part)]
+    assert ids == [f"<{warc.ID_PREFIX}{i}>" for i in range(50)]
+    assert list(warc.archives(iter([]))) == []
+
+
 @pytest.mark.parametrize("stored", [b"<p>sAme</p>", b"<p>same</p> "])
 def test_archives_with_a_wrong_payload_fail(spark, tmp_path, stored):
     # The payload is altered on purpose after its digest and length were taken.
@@ -234,6 +243,22 @@ def test_main_text_inside_parts_named_like_those_beside_it():
     assert main_text.main_text(f"<article>{story}</article>{talk}") == text
 
 
+def test_main_text_without_other_stories():
+    # The pages are made up for the test.
+    line = "The council met on Monday, and it agreed on a plan for the river."
+    story = f"<p>{line}</p>" * 4
+    text = "\n".join(["River plan", *[line] * 4])
+    short = "<h2>Found</h2><p>A cat was found, after two days, in a tree.</p>"
+    for page in (f"<h1>Daily News</h1><article><h1>River plan</h1>{story}</article><article>{short}</article>",
+                 f"<main><article class=teaser>{short}</article><article><h1>River plan</h1>{story}</article></main>",
+                 f"<article><h1>River plan</h1>{story}<article class=comment><p>I agree, fully.</p></article></article>",
+                 f"<h1>River plan</h1><article>{story}</article>"):
+        assert main_text.main_text(f"<body>{page}</body>") == text, page
+    both = f"<article>{story}</article><article>{story}</article>"
+    assert main_text.main_text(both).count(line) == 8
+    assert main_text.main_text("<article class=teaser><p>All there is.</p></article>") == "All there is."
+
+
 def test_language_and_quality_on_held_out_texts(spark, docs, none):
     known = spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -273,7 +298,7 @@ def test_repeated_strings_by_brute_force(spark, docs, none):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
-def test_benchmark_items_inside_long_texts(spark, docs, none):
+def test_benchmark_items_inside_long_texts(spark, docs, none, monkeypatch):
     long_text = dict(odd_texts())[9].split()
     items = [(1, " ".join(long_text[9000:9040])), (2, sentence(77, 40)), (3, None), (4, ""),
              (5, " ".join(long_text[50:56])), (6, "one two"), (6, "one two"),
@@ -288,5 +313,10 @@ def test_benchmark_items_inside_long_texts(spark, docs, none):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in odd_texts()} - {i for i, _ in expected}
     assert decontamination.leaked_items(docs, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert decontamination.leaked_items(none, table).count() == 0
+    # Several blocks of items give the same.
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", 40)
+    again = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs, table).collect()}
+    assert again == expected
+    assert decontamination.without_leaks(docs, table).count() == kept.count()
 
 

@@ -234,7 +234,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text",
                  output: str = "token_ids") -> DataFrame:
     """``docs`` with ``output`` (array of int) in place of ``text_column``.
 
-    Null and empty texts get an empty array. All other columns stay as they are.
+    Null and empty texts get an empty array. All other columns stay as they are, and repeated rows
+    keep a row each. A word without spaces takes a time that grows with its length.
     """
     kept = [c for c in docs.columns if c not in (text_column, output)]
     schema = T.StructType([*(docs.schema[c] for c in kept),

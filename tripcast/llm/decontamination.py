@@ -7,8 +7,8 @@ one does. Items are partitioned by size as well: fewer shingles need finer bins.
 that an item at the threshold is missed with a chance of about one in a million. Every candidate is
 then checked by exact containment of its shingles in the document.
 
-Test items are a stated query set. They are read in blocks of a bounded number of shingles, and only
-one block at a time is sent to the executors.
+Test items are a stated query set. They are read in blocks of a bounded number of shingles. Results of
+one block are written before the one after the next is read, so at most two are held at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tripcast.llm import textscan
+from tripcast.llm.components import written
 
 WORDS = 5
 CONTAINMENT = 0.8
@@ -44,47 +45,57 @@ def _finer(size: int, threshold: float) -> int:
     return max(1, math.ceil(-math.log2(MISS) / shared) - 1)
 
 
-def _minima(owner: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """True where a hash is the smallest of its owner's in its bin; both arrays are ascending."""
-    bins = hashes >> np.uint64(textscan.HASH_BITS - min(bits, textscan.HASH_BITS))
-    first = np.ones(len(hashes), bool)
-    first[1:] = (bins[1:] != bins[:-1]) | (owner[1:] != owner[:-1])
-    return first
+def _bits(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Bits of a bin number from which on a hash is the smallest of its owner's in its bin.
+
+    Both arrays are ascending. A hash that leads its bin leads every finer bin too, so one number
+    tells it for all bin counts: the place of the first bit that differs from the hash before.
+    """
+    bits = np.zeros(len(hashes), np.int8)
+    differing = np.frexp((hashes[1:] ^ hashes[:-1]).astype(float))[1]
+    bits[1:] = np.where(owner[1:] == owner[:-1], textscan.HASH_BITS + 1 - differing, 0)
+    return bits
+
+
+class Sketch(NamedTuple):
+    """Shingles of the items of one size class, ascending, with each one's item and bits."""
+
+    hashes: np.ndarray
+    item: np.ndarray
+    bits: np.ndarray
 
 
-def _sketch_tables(items: Items, threshold: float) -> dict[int, dict[int, tuple]]:
-    """By item class and number of bins: the items' bin minima, ascending, and whose they are."""
+def sketches(items: Items, threshold: float) -> dict[int, Sketch]:
+    """The items' sketches by the bits that their class adds to a document's."""
     sizes = np.diff(items.bounds)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    finer = np.array([_finer(1 << int(s).bit_length() - 1, threshold) for s in sizes])
-    tables: dict[int, dict[int, tuple]] = {}
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    bits = _bits(owner, items.hashes)
+    finer = np.array([_finer(1 << int(s).bit_length() - 1, threshold) for s in sizes], np.int8)
+    found = {}
     for extra in np.unique(finer):
-        mine = finer[owner] == extra
-        tables[int(extra)] = {}
-        for doc_class in range(1, 41):
-            keep = _minima(owner[mine], items.hashes[mine], doc_class + int(extra))
-            hashes, whose = items.hashes[mine][keep], owner[mine][keep]
-            order = np.argsort(hashes, kind="stable")
-            tables[int(extra)][doc_class] = (hashes[order], whose[order])
-    return tables
+        mine = np.flatnonzero(finer[owner] == extra)
+        mine = mine[np.argsort(items.hashes[mine], kind="stable")]
+        found[int(extra)] = Sketch(items.hashes[mine], owner[mine], bits[mine])
+    return found
 
 
-def find_items(sets: textscan.ShingleSets, items: Items, tables: dict,
+def find_items(sets: textscan.ShingleSets, items: Items, tables: dict[int, Sketch],
                threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, item, containment) of every item that a row holds at ``threshold`` or more."""
     hashes, row = sets.hashes, sets.row
+    bits = _bits(row, hashes)
     classes = np.frexp(np.maximum(sets.sizes, 1).astype(float))[1]
     pairs = [np.empty((2, 0), np.int64)]
-    for extra, by_class in tables.items():
-        for doc_class in np.unique(classes):
-            among = np.flatnonzero(classes[row] == doc_class)
-            among = among[_minima(row[among], hashes[among], int(doc_class) + extra)]
-            known, whose = by_class[int(doc_class)]
-            low = np.searchsorted(known, hashes[among], "left")
-            found = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes[among])
-            many = np.searchsorted(known, hashes[among[found]], "right") - low[found]
-            at = np.repeat(low[found] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            pairs.append(np.stack([np.repeat(row[among[found]], many), whose[at]]))
+    for extra, known in tables.items():
+        among = np.flatnonzero(bits <= classes[row] + extra)
+        low = np.searchsorted(known.hashes, hashes[among], "left")
+        found = known.hashes[np.minimum(low, len(known.hashes) - 1)] == hashes[among]
+        among, low = among[found], low[found]
+        many = np.searchsorted(known.hashes, hashes[among], "right") - low
+        at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        holder = np.repeat(row[among], many)
+        leads = known.bits[at] <= classes[holder] + extra
+        pairs.append(np.stack([holder[leads], known.item[at[leads]]]))
     row, item = np.unique(np.concatenate(pairs, axis=1), axis=1)
     sizes = np.diff(items.bounds)
     shared = np.empty(len(row), np.int64)
@@ -124,9 +135,11 @@ def item_blocks(items: DataFrame, id_column: str, text_column: str, width: int)
     blocks = math.ceil(total / BLOCK_SHINGLES)
     for block in range(blocks):
         rows = sets.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
+        if not rows:
+            continue
         sizes = [len(r.shingles) for r in rows]
         yield Items([r.item for r in rows],
-                    np.concatenate([np.array(r.shingles, np.uint64) for r in rows] or [[]]),
+                    np.concatenate([np.array(r.shingles, np.uint64) for r in rows]),
                     np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
 
 
@@ -147,7 +160,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     def search(block: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = _sketch_tables(block, threshold)
+            tables = sketches(block, threshold)
             for batch in batches:
                 for part in textscan.slices(batch.column(1)):
                     sets = textscan.shingle_sets(part, width)
@@ -158,8 +171,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
                         names=[id_column, item_id, "containment"])
         return run
 
-    found = [chosen.mapInArrow(search(block), schema)
-             for block in item_blocks(items, item_id, item_text, width)]
+    found: list[DataFrame] = []
+    for block in item_blocks(items, item_id, item_text, width):
+        if found:
+            found[-1] = written(found[-1], "leaked-items")
+        found.append(chosen.mapInArrow(search(block), schema))
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.union, found)
@@ -173,7 +189,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text",
 
     def keep(block: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = _sketch_tables(block, threshold)
+            tables = sketches(block, threshold)
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
                 for part in textscan.slices(batch.column(at)):
@@ -182,6 +198,8 @@ def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text",
                 yield batch.filter(pa.array(clean))
         return run
 
-    for block in item_blocks(items, item_id, item_text, width):
+    for number, block in enumerate(item_blocks(items, item_id, item_text, width)):
+        if number:
+            docs = written(docs, "clean-documents")
         docs = docs.mapInArrow(keep(block), docs.schema)
     return docs

@@ -4,7 +4,8 @@ A page is a list of text blocks, each at the end of a path of tags from the root
 punctuation are summed per path and divided by the number of blocks, smoothed over the paths that
 hang from the same parent, fused into one score and compared with a threshold relative to the page's
 best path. The paths that reach it show which element holds the content, and all text in that element
-is kept: titles, lists and tables too. Parts that HTML itself marks as something else (navigation, forms, scripts), or whose
+is kept: titles, lists and tables too. Articles beside the longest one that have less than half of its
+text are other stories and are left out. Parts that HTML itself marks as something else (navigation, forms, scripts), or whose
 class, id or role names them so, take no part.
 """
 
@@ -33,13 +34,13 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-KEPT = ARTICLE | {"h1"}
+HEADINGS = frozenset(("h1", "h2"))
 #: Words that name a part beside the article when they make up a whole class, id or role.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "cookie cookies consent footer masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo related respond share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget complementary contentinfo search".split())
+    "teaser teasers toolbar widget complementary contentinfo search".split())
 #: Words that may stand beside those in a name: site-footer, comments-area.
 PLACE_NAMES = frozenset("area article block box container entry inner item items link links list "
                         "page post section site top wrap wrapper".split())
@@ -179,7 +180,7 @@ def _parse(page: str, holders: set[int]) -> tuple[list[Block], Counter, dict[int
             here = here._replace(link=True)
         if tag in ARTICLE:
             here = here._replace(article=at)
-        elif tag == "form" or "=" in attributes and tag not in ("html", "body") and _named_beside(
+        if tag == "form" or "=" in attributes and tag not in ("html", "body") and _named_beside(
                 attributes):
             start = -at if tag == "form" else at
             if start not in holders:
@@ -215,12 +216,35 @@ def _content_depth(found: list[Block], best: list[Block]) -> int:
     return depth
 
 
+def _articles(block: Block) -> list[int]:
+    """Starts of the article elements around a block, outermost first."""
+    return [start for tag, start in zip(block.path, block.starts) if tag == "article"]
+
+
+def _without_other_stories(found: list[Block]) -> list[Block]:
+    """Blocks without the articles beside the longest one that have less than half of its text."""
+    sizes: Counter = Counter()
+    around: dict[int, list[int]] = {}
+    for block in found:
+        if articles := _articles(block):
+            sizes[articles[-1]] += len(block.text)
+            around[articles[-1]] = articles
+    if len(sizes) < 2:
+        return found
+    longest = max(sizes, key=sizes.__getitem__)
+    other = {start for start, articles in around.items()
+             if longest not in articles and start not in around[longest]
+             and 2 * sizes[start] < sizes[longest]}
+    return [block for block in found if other.isdisjoint(_articles(block)[-1:])]
+
+
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """All text of the element that holds a page's content, one block per line.
 
-    Main headings and marked articles are kept wherever they stand.
+    Marked articles are kept wherever they stand, unless they are short beside the longest one. If the
+    content has no main heading of its own, the last one before it is kept too.
     """
-    found = blocks(page)
+    found = _without_other_stories(blocks(page))
     if not found:
         return ""
     by_path: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
@@ -240,14 +264,21 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     least = threshold * max(score.values())
     best = [block for block in found if score[block.path] >= least]
     content = best[0].starts[:_content_depth(found, best)]
-    return "\n".join(block.text for block in found
-                     if block.starts[:len(content)] == content
-                     or not KEPT.isdisjoint(block.path))
+    inside = [block.starts[:len(content)] == content or not ARTICLE.isdisjoint(block.path)
+              for block in found]
+    if not any(own and not HEADINGS.isdisjoint(block.path) for block, own in zip(found, inside)):
+        before = [i for i in range(inside.index(True)) if "h1" in found[i].path]
+        if before:
+            inside[before[-1]] = True
+    return "\n".join(block.text for block, own in zip(found, inside) if own)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html",
                       output: str = "text") -> DataFrame:
-    """``pages`` with ``output`` in place of ``html_column``; null and empty pages give ''."""
+    """``pages`` with ``output`` in place of ``html_column``; null and empty pages give ''.
+
+    Repeated rows keep a row each, and pages of any length are read whole.
+    """
     kept = [c for c in pages.columns if c not in (html_column, output)]
     schema = T.StructType([*(pages.schema[c] for c in kept), T.StructField(output, T.StringType())])
 

@@ -1,8 +1,9 @@
 """Web archives of individually compressed WARC records, written and read by Spark.
 
 Each file starts with a skippable Zstandard frame that holds the dictionary built from the file's
-first records; every record is a frame of its own. Files are written by Spark's text writer, whose
-line separator is an empty skippable frame: readers pass over it, and tasks commit as usual.
+first records; every record is a frame of its own. A file takes ARCHIVE_BYTES of records, so its size
+does not grow with the input. Files are written by Spark's text writer, one row each, whose line
+separator is an empty skippable frame: readers pass over it, and tasks commit as usual.
 Payloads that occur more than once are stored once; the other records revisit that one.
 """
 
@@ -24,6 +25,8 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 64 << 10
 #: Records held back at the start of a file to build its dictionary from.
 SAMPLE_BYTES = 4 << 20
+#: Records of one file before compression; a longer record still goes into one file.
+ARCHIVE_BYTES = 128 << 20
 ID_PREFIX = "urn:x-page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -70,6 +73,20 @@ def compress(records: Iterator[bytes], level: int = 3) -> Iterator[bytes]:
     yield from map(packer.compress, records)
 
 
+def archives(records: Iterator[bytes], limit: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """Whole archives of about ``limit`` bytes of records each."""
+    def some() -> Iterator[bytes]:
+        size = 0
+        for item in records:
+            yield item
+            size += len(item)
+            if size >= limit:
+                return
+
+    while archive := b"".join(compress(some())):
+        yield archive
+
+
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of each record in one archive file."""
     magic, size = struct.unpack_from("<II", archive)
@@ -133,18 +150,11 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id",
                         code = base64.b32encode(bytes.fromhex(digest)).decode()
                         yield record(page_id, url, payload, code, first_id, date)
 
-        frames, size = [], 0
-        for frame in compress(records()):
-            frames.append(frame)
-            size += len(frame)
-            if size > 1 << 20:
-                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-                frames, size = [], 0
-        if frames:
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-
-    (rows.mapInArrow(run, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", SEPARATOR).text(folder))
+        for archive in archives(records()):
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], names=["archive"])
+
+    (rows.mapInArrow(run, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str, id_type: T.DataType = T.LongType(),
