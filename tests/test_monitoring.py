@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from tripcast.operators import models as MD
 from tripcast.operators import outliers as O
+from tripcast.operators import service as SV
 from tripcast.operators.current import current_deliveries
 from tripcast.plans import modelling as M
 from tripcast.plans import monitoring as W
@@ -17,7 +18,10 @@ from tests.conftest import assert_rows_match, duck, rows_of
 
 
 @pytest.mark.parametrize("job,sql", [(W.courier_quality_flags, O.COURIER_QUALITY_FLAGS_SQL),
-                                     (W.regional_distance_ratio, O.REGIONAL_DISTANCE_RATIO_SQL)])
+                                     (W.regional_distance_ratio, O.REGIONAL_DISTANCE_RATIO_SQL),
+                                     (W.courier_demand_by_hour, SV.COURIER_DEMAND_BY_HOUR_SQL),
+                                     (W.customer_return_after_delivery,
+                                      SV.CUSTOMER_RETURN_AFTER_DELIVERY_SQL)])
 def test_matches_sql(spark, mid_dir, job, sql):
     actual, expected = job(spark, mid_dir), duck(mid_dir).sql(sql)
     assert actual.columns == expected.columns
@@ -37,6 +41,32 @@ def test_area_names_differ_in_case_and_spaces_but_not_accents(spark):
     assert [r["distance_ratio"] for r in got] == [0.5, 1.5, 1.0, None, None, None, None]
 
 
+def test_demand_around_midnight_and_at_equal_moments(spark):
+    # Made-up deliveries: one ends as the next begins, two run past midnight into a Monday.
+    at = lambda *time: dt.datetime(2026, 1, *time)
+    rows = [("A", at(4, 22, 0), 30.0), ("a ", at(4, 22, 30), 15.0), ("A", at(4, 23, 30), 60.0),
+            ("A", at(4, 23, 45), 30.0), (None, at(4, 22, 0), 60.0), ("A", at(4, 22, 0), 0.0),
+            ("A", at(4, 22, 0), float("nan")), ("A", at(4, 22, 0), 301.0), ("A", at(4, 22, 0), 1e-9)]
+    current = spark.createDataFrame([(f"D{i}", 1, "A", area, t, m, 1.0, 4.0, "Low", "Clear", t)
+                                     for i, (area, t, m) in enumerate(rows)], DELIVERIES)
+    got = {tuple(r) for r in SV.courier_demand_by_hour(current).collect()}
+    assert got == {("A", 7, 22, 1, 0.75), ("A", 7, 23, 2, 0.75), ("A", 1, 0, 2, 0.75), (None, 7, 22, 1, 1.0)}
+    assert SV.courier_demand_by_hour(current.where("false")).count() == 0
+
+
+def test_customers_return_later_but_not_at_the_same_moment(spark):
+    # Made-up orders: a repeat at the same moment, one later that day, one after exactly 30 days.
+    day = lambda n, hour=0: dt.datetime(2026, 1, 1) + dt.timedelta(days=n, hours=hour)
+    rows = [("C1", day(0), 15.0, 5.0), ("C1", day(0), 25.0, 5.0), ("C2", day(0), 35.0, 5.0),
+            ("C2", day(0, 5), 45.0, None), ("C2", day(30, 5), 10.0, 5.0), ("C3", day(0), 55.0, 5.0),
+            ("C3", day(30, 1), 0.0, 5.0), ("C4", day(90), 10.0, 5.0)]
+    placed = spark.createDataFrame(rows, "customer_id string, order_placed_at timestamp_ntz, "
+                                         "delivery_time_min double, delivery_rating double")
+    got = {(r.minutes_from, r.n_orders, r.n_returned)
+           for r in SV.customer_return_after_delivery(placed).collect()}
+    assert got == {(10, 2, 0), (20, 1, 0), (30, 1, 1), (40, 1, 1), (50, 1, 0)}
+
+
 def test_error_drift(spark, small_dir):
     s = M.modelling_session(spark, small_dir)
     rows = M.prediction_rows(s, M.LASSO, ["Distance_km", "Courier_Experience_yrs", "Weather"],

@@ -43,3 +43,14 @@ def hash_unit32(seed_text: str, key: Column) -> Column:
 
 def year_month(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
+
+
+def day_number(ts: str) -> Column:
+    """Days from 1970-01-01 to a timestamp's date."""
+    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+
+
+def day_micros(ts: str) -> Column:
+    """Microseconds since midnight by the clock, whatever the session's time zone."""
+    return ((F.hour(ts) * 60 + F.minute(ts)).cast("long") * 60_000_000
+            + (F.expr(f"extract(SECOND FROM {ts})") * 1_000_000).cast("long"))

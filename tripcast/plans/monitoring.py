@@ -12,6 +12,7 @@ from tripcast.operators import evaluation as EV
 from tripcast.operators import features as FE
 from tripcast.operators import models as MD
 from tripcast.operators import outliers as O
+from tripcast.operators import service as SV
 from tripcast.operators.current import current_deliveries
 from tripcast.plans.features import prepared_rows
 from tripcast.plans.modelling import (LASSO, SEGMENTS, fitted, modelling_session, prediction_rows,
@@ -41,6 +42,23 @@ def regional_distance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.regional_distance_ratio(current, spark.read.parquet(f"{out}/area_distances"))
 
 
+def courier_demand_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries under way at the same time per area, weekday and hour, to plan couriers."""
+    return SV.courier_demand_by_hour(current_deliveries(read_table(spark, tables_dir, "deliveries")))
+
+
+def customer_return_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers order again after slow or badly rated deliveries.
+
+    The join of orders and deliveries is written once, since the report reads it three times.
+    """
+    out = work_dir(spark, "placed_orders")
+    SV.placed_orders(read_table(spark, tables_dir, "food_orders"),
+                     current_deliveries(read_table(spark, tables_dir, "deliveries"))
+                     ).write.mode("overwrite").parquet(out)
+    return SV.customer_return_after_delivery(spark.read.parquet(out))
+
+
 def model_error_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test errors of the lasso and the spread of its features, per month of order time."""
     s = modelling_session(spark, tables_dir)
