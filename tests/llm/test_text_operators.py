@@ -114,6 +114,18 @@ def test_encoding_equals_the_public_library(docs, none):
     assert bpe.decode_ids(bpe.encode_texts(none, path), path).count() == 0
 
 
+def test_words_without_spaces_encode_like_the_public_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    source = random.Random(5)
+    texts = ["a" * n for n in (63, 64, 65, 66, 129, 1000)] + ["".join(source.choices(parts, k=n))
+             for parts in ("acgt", "aab", ["the", "ing", "s", "ss", "日本"]) for n in (40, 700, 5000)]
+    library = tokenizers.Tokenizer.from_file(path)
+    library.no_truncation()
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert bpe.WordEncoder(path).encode(texts).to_pylist() == expected
+
+
 def test_likelihood_counts_all_training_tokens(spark, docs, none):
     learn = F.col("doc_id") != 12
     rows = language_model.score_texts(docs, learn).collect()

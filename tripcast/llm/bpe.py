@@ -6,7 +6,8 @@ words into UTF-8 bytes written as characters, and a word's last symbol carries t
 Merging keeps a segment tree over each word's adjacent pairs. A leaf holds the pair's merge rank and
 position, a node the smaller of its children, so the root is the leftmost pair of lowest rank. One
 merge changes three leaves and the nodes above them. Words of like length share NumPy arrays, so one
-step merges a pair in every word that still has one.
+step merges a pair in every word that still has one. In long words, such as gene sequences, a step
+merges all pairs that share the root's rank, which the tree finds without a look at other leaves.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, types as T
 
 KEPT_WORDS = 400_000
 BATCH_TEXT = 2 << 20
+#: Words of more bytes merge all pairs of one rank in a step.
+LONG_WORD = 64
 _NONE = np.int64(1 << 62)
 
 
@@ -53,6 +56,10 @@ class WordEncoder:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], order.astype(np.int64)
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        # Pairs of one rank can merge together if no merge uses a symbol that it or a later one makes.
+        made = {symbol: rank for rank, symbol in enumerate(self.merged.tolist())}
+        self.in_order = all(max(made.get(vocabulary[a], -1), made.get(vocabulary[b], -1)) < rank
+                            for rank, (a, b) in enumerate(pairs))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -86,6 +93,26 @@ class WordEncoder:
         return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0),
                         self.ranks[at], _NONE)
 
+    @staticmethod
+    def lowest_pairs(tree: np.ndarray, rows: np.ndarray,
+                     after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, place, rank) of the pairs that share their root's rank, without overlaps."""
+        width = tree.shape[1] // 2
+        rank = tree[rows, 1] // width
+        node = np.ones(len(rows), np.int64)
+        while node[0] < width:
+            rows, rank, node = np.repeat(rows, 2), np.repeat(rank, 2), np.repeat(2 * node, 2)
+            node[1::2] += 1
+            low = tree[rows, node] < (rank + 1) * width
+            rows, rank, node = rows[low], rank[low], node[low]
+        here = node - width
+        # In a run of one symbol each pair overlaps the next: every other one merges, from the left.
+        place = np.arange(len(here))
+        fresh = np.ones(len(here), bool)
+        fresh[1:] = (rows[1:] != rows[:-1]) | (after[rows[:-1], here[:-1]] != here[1:])
+        chosen = (place - np.maximum.accumulate(np.where(fresh, place, 0))) % 2 == 0
+        return rows[chosen], here[chosen], rank[chosen]
+
     def merge(self, ids: np.ndarray) -> np.ndarray:
         """Apply all merges to rows of symbols, padded with -1 to a power of two; gaps become -1."""
         count, width = ids.shape
@@ -101,12 +128,15 @@ class WordEncoder:
             tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2],
                                                    tree[:, level + 1:2 * level:2])
             level //= 2
-        rows = np.arange(count)
+        together = self.in_order and width > LONG_WORD
         while True:
-            rows = rows[tree[rows, 1] < _NONE]
+            rows = np.flatnonzero(tree[:, 1] < _NONE)
             if not len(rows):
                 return ids[:, :-1]
-            rank, here = np.divmod(tree[rows, 1], width)
+            if together:
+                rows, here, rank = self.lowest_pairs(tree, rows, after)
+            else:
+                rank, here = np.divmod(tree[rows, 1], width)
             gone = after[rows, here]
             beyond = after[rows, gone]
             ids[rows, here] = self.merged[rank]
@@ -235,7 +265,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_column: str = "text",
     """``docs`` with ``output`` (array of int) in place of ``text_column``.
 
     Null and empty texts get an empty array. All other columns stay as they are, and repeated rows
-    keep a row each. A word without spaces takes a time that grows with its length.
+    keep a row each. The time grows with the length of the text, long words included.
     """
     kept = [c for c in docs.columns if c not in (text_column, output)]
     schema = T.StructType([*(docs.schema[c] for c in kept),

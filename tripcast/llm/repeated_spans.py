@@ -37,6 +37,8 @@ LENGTH = 400
 FIRST_CORE = 0.8
 #: Spans are cut into about so many parts in each later round.
 PARTS = 9
+#: A string is frequent if it makes up more than this part (1 / n) of all spans; so fewer than n are.
+FREQUENT = 1000
 
 
 def first_spans(part: textscan.Slice, sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -173,6 +175,21 @@ def _by_text(spans: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.array("low", "high", "anchor"))).alias("spans"))
 
 
+def _repeated_spans(spans: DataFrame, hulls: DataFrame) -> DataFrame:
+    """Spans whose hull occurs more than once.
+
+    Frequent hulls, fewer than FREQUENT at any size of the input, are found by broadcast, so their
+    spans stay where they are. Only the others meet their counts in a shuffle.
+    """
+    repeated = hulls.where("times > 1").select("core", "hull", "times")
+    often = F.col("times") > spans.count() / FREQUENT
+    frequent = F.broadcast(repeated.where(often).select("core", "hull"))
+    keys = ["core", "hull"]
+    rare = spans.join(frequent, keys, "left_anti").join(repeated.where(~often).drop("times"), keys)
+    return spans.join(frequent, keys, "left_semi").unionByName(rare).select(
+        "text_key", "low", "high", "anchor")
+
+
 def cut_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
               length: int = LENGTH) -> DataFrame:
     """What is left of each different text that shares a string with another place.
@@ -201,10 +218,10 @@ def cut_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     found, width, first = [], length - int(length * FIRST_CORE) + 1, True
     while True:
         spans = written(pending.mapInArrow(_refine(length, width, first), schema), "string-spans")
-        hulls = spans.groupBy("core", "hull").agg(
-            F.count("*").alias("times"), F.min(F.struct("text_key", "low", "high", "anchor")).alias("one"))
-        found.append(spans.join(hulls.where("times > 1").select("core", "hull"), ["core", "hull"])
-                     .select("text_key", "low", "high", "anchor"))
+        hulls = written(spans.groupBy("core", "hull").agg(
+            F.count("*").alias("times"),
+            F.min(F.struct("text_key", "low", "high", "anchor")).alias("one")), "string-counts")
+        found.append(_repeated_spans(spans, hulls))
         if width == 1:
             break
         several = hulls.groupBy("core").count().where("count > 1").select("core")
