@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tripcast.functions.columns import hash_unit32
 from tripcast.operators import features as FE
+from tripcast.operators import ordered_encoding as OE
 from tripcast.plans import features as jobs
 from tests.conftest import assert_rows_match, duck, rows_of
 
@@ -18,6 +20,7 @@ CASES = [
     ("mean_impute", FE.MEAN_IMPUTE_SQL),
     ("min_max_scale", FE.MIN_MAX_SCALE_SQL),
     ("encoded_model_input", FE.ENCODED_MODEL_INPUT_SQL),
+    ("ordered_target_encoding", OE.ORDERED_TARGET_ENCODING_SQL),
 ]
 
 
@@ -83,3 +86,23 @@ def test_cleaning_boundaries(spark):
     kept = sorted((r["Order_ID"], r["Weather"], r["Traffic_Level"], r["Courier_Experience_yrs"])
                   for r in FE.prepare_data(raw).collect())
     assert kept == [(2, "Clear", "Unknown", None), (8, " rainy", "Low", 1.0), (8, " rainy", "Low", 1.0)]
+
+
+def test_ordered_encoding_equals_a_plain_loop(spark):
+    rows = [(i, None if i % 11 == 0 else "hot" if i % 3 else f"v{i % 7}", f"w{i % 2}",
+             None if i % 13 == 0 else float(i * i % 97)) for i in range(400)]
+    rows += [rows[5], rows[5], (None, "hot", "w0", 4.0)]
+    table = spark.createDataFrame(rows, "id long, a string, b string, y double").repartition(5)
+    places = {r[0]: r[1] or 0 for r in table.select("id", hash_unit32("s:", F.col("id"))).collect()}
+    low = lambda value: (value is not None, value)
+    expected, total, times = [], {}, {}
+    for i, a, b, y in sorted(rows, key=lambda r: (places[r[0]], *map(low, (r[0], r[3], r[1], r[2])))):
+        prior = total[()] / times[()] if times.get(()) else 0.0
+        levels = [("a", a), ("b", b)]
+        expected.append((i, *[(total.get(v, 0) + 2 * prior) / (times.get(v, 0) + 2) for v in levels]))
+        for v in [(), *levels]:
+            total[v], times[v] = total.get(v, 0) + (y or 0), times.get(v, 0) + (y is not None)
+    for block_rows in (7, 1000):
+        found = OE.ordered_target_encoding(table, ["a", "b"], "y", "id", "s:", 2.0, block_rows)
+        assert_rows_match(rows_of(found), expected, tol=1e-9)
+    assert OE.ordered_target_encoding(table.limit(0), ["a", "b"], "y", "id", "s:").count() == 0

@@ -160,7 +160,7 @@ def test_own_target_stays_out_of_its_encoding(spark, small_dir):
 
     def encodings(shift):
         target = F.col("Delivery_Time_min") + F.when(F.col("Order_ID") == own, shift).otherwise(0)
-        rows = trees._native_columns(s.encoding, trees.lockstep_rows(
+        rows = trees.native_columns(s.encoding, trees.lockstep_rows(
             s.train.withColumn("Delivery_Time_min", target), with_cv=False))
         fold = trees.hash_unit32(f"{trees.FE.SPLIT_SEED}:ts:", F.col("Order_ID")) % trees.FE.N_FOLDS
         encoded = trees.with_target_statistics(rows.withColumn("_ts_fold", fold.cast("int")),

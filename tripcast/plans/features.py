@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import features as FE
+from tripcast.operators.ordered_encoding import ordered_target_encoding as encode_in_order
+from tripcast.sources.schemas import CATEGORICAL_FEATURES, KEY, TARGET
 from tripcast.sources.tables import read_delivery_times
 
 
@@ -91,3 +93,9 @@ def min_max_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modelling_inputs(spark, tables_dir).encoded()
+
+
+def ordered_target_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories of train rows as mean delivery times of earlier rows, for models without leaks."""
+    train = split_rows(spark, tables_dir).where(F.col("dataset") == "train")
+    return encode_in_order(train, CATEGORICAL_FEATURES, TARGET, KEY, f"{FE.SPLIT_SEED}:order:")
