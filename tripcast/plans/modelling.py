@@ -23,7 +23,7 @@ from tripcast.operators import evaluation as EV
 from tripcast.operators import features as FE
 from tripcast.operators import models as MD
 from tripcast.plans.features import ModellingInputs, modelling_inputs
-from tripcast.session import named_dir
+from tripcast.session import named_dir, work_dir
 from tripcast.sources.schemas import KEY, TARGET
 from tripcast.sources.tables import files_state, table_path
 
@@ -296,12 +296,18 @@ def calibrated_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """80% ranges from the 10th and 90th percentile of train residuals per weather level."""
+    """80% ranges from the 10th and 90th percentile of train residuals per weather level.
+
+    The percentiles are written as a table, so that Spark knows their size and broadcasts them if small.
+    """
     s = modelling_session(spark, tables_dir)
     p = prediction_rows(s, LASSO, extra=["Weather"])
     q = (p.where(F.col("dataset") == "train")
          .groupBy("Weather")
          .agg(F.percentile_approx(F.col("y_true") - F.col("y_pred"), [0.1, 0.9], 10_000).alias("q")))
+    ranges = f"{work_dir(spark, 'prediction_intervals')}/residual_ranges"
+    q.write.mode("overwrite").parquet(ranges)
+    q = spark.read.parquet(ranges)
     test = p.where(F.col("dataset") == "test")
     return (test.join(q, "Weather", "left")
             .select(KEY, F.col("Weather").alias("weather"), "y_pred",

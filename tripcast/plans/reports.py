@@ -124,4 +124,14 @@ def delivery_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_vs_area_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distance_vs_area_mean(_current(spark, tables_dir))
+    """Route distances against the means of their areas.
+
+    Current deliveries and means are written first: Spark then knows the size of the means, and
+    broadcasts them if small instead of shuffling deliveries on a few large areas.
+    """
+    out = work_dir(spark, "distance_vs_area_mean")
+    (_current(spark, tables_dir).select("delivery_id", "customer_area", "delivery_distance_km")
+     .write.mode("overwrite").parquet(f"{out}/current"))
+    current = spark.read.parquet(f"{out}/current")
+    R.area_mean_distances(current).write.mode("overwrite").parquet(f"{out}/means")
+    return R.distance_vs_area_mean(current, spark.read.parquet(f"{out}/means"))
