@@ -1,6 +1,9 @@
 """The ten reports against DuckDB renderings of the same definitions."""
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
 from tripcast.operators import reports as R
 from tripcast.plans import reports as jobs
@@ -11,7 +14,6 @@ CASES = [
     ("time_by_area_cuisine_traffic", R.TIME_BY_AREA_CUISINE_TRAFFIC_SQL, True),
     ("fastest_active_couriers", R.FASTEST_ACTIVE_COURIERS_SQL, True),
     ("top_revenue_area", R.TOP_REVENUE_AREA_SQL, True),
-    ("courier_time_trend", R.COURIER_TIME_TREND_SQL, False),
     ("top_customers", R.TOP_CUSTOMERS_SQL, True),
     ("monthly_summary", R.MONTHLY_SUMMARY_SQL, True),
     ("courier_dashboard", R.COURIER_DASHBOARD_SQL, False),
@@ -26,6 +28,31 @@ def test_distance_vs_area_mean_matches_sql(spark, mid_dir):
     assert_rows_match(actual, expected, tol=1e-9)
 
 
+def test_courier_time_trend_equals_a_plain_loop(spark, mid_dir):
+    names = dict(duck(mid_dir).sql("SELECT delivery_person_id, name FROM couriers").fetchall())
+    times = defaultdict(lambda: defaultdict(list))
+    for courier, placed, minutes in jobs._current(spark, mid_dir).select(
+            "delivery_person_id", F.date_format("order_placed_at", "yyyyMM"), "delivery_time_min").collect():
+        if courier in names:
+            times[courier][placed and int(placed)].append(minutes)
+    mean = lambda values: round(sum(values) / len(values), 2) if values else None
+    found = {r.delivery_person_id: r for r in jobs.courier_time_trend(spark, mid_dir).collect()}
+    assert found.keys() == times.keys()
+    for courier, months in times.items():
+        latest = sorted(months, key=lambda m: m or 0, reverse=True)[:2]
+        now, before = ([mean([v for v in months[m] if v is not None]) for m in latest] + [None])[:2]
+        row = found[courier]
+        assert (row.name, row.year_month, row.rank) == (names[courier], latest[0], 1)
+        assert row.avg_time == pytest.approx(now, abs=0.0101)
+        assert row.last_month_avg_time == pytest.approx(before, abs=0.0101)
+        if before and now is not None:
+            change = 100 * (row.avg_time - row.last_month_avg_time) / row.last_month_avg_time
+            assert row.diff_avg_time == pytest.approx(change, abs=0.0051)
+            assert row.delivery_trend == ("Increasing" if row.diff_avg_time > 0 else
+                                          "Decreasing" if row.diff_avg_time < 0 else "Same")
+        else:
+            assert row.diff_avg_time is None and row.delivery_trend == "Insufficient history"
+
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, mid_dir, name, sql, ordered):
