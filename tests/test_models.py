@@ -180,3 +180,47 @@ def test_symmetric_trees_fit_and_score_with_few_rounds(spark, small_dir):
     test = s.split.where("dataset = 'test'")
     errors = EV.regression_metrics(trees.MD.predictions_table(model, test), ["dataset"]).first()
     assert errors["r2"] > 0.3 and model.cv["r2"] > 0.3
+
+
+def test_a_level_of_a_small_state_is_one_task(spark):
+    df = _toy(spark)
+    bins = B.fit_bins(df, ["x", "c"], [False, True], 16, [0, 3])
+    context, group = spark.sparkContext, "one-task-levels"
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        B.train_lockstep(df, bins, [B.BoostParams(rounds=2, depth=2)],
+                         on_round=lambda r, models: context.setJobGroup(group, "second round"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    assert len(jobs) == 2
+    assert [tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs] == [1, 1]
+
+
+def test_packed_columns_keep_the_histogram_of_every_feature():
+    bins = B.FeatureBins(list("abcd"), [True] * 4, [[]] * 4, [70, 9, 60, 3])
+    packing, source = B._Packing(bins), np.random.default_rng(5)
+    rows = np.stack([source.integers(-1, bins.n_bins(j), 500) for j in range(4)], axis=1)
+    columns = []
+    for own in packing.columns:
+        column = np.zeros(500, np.int64)
+        for j in own:
+            column = column * packing.widths[j] + rows[:, j] + 1
+        columns.append(column)
+    assert len(columns) < 4
+    residual = source.normal(size=500)
+    split = B.Split(2, [-1, *range(20, 61)])
+    block = B._Block(0, columns, np.full(500, 2), residual)
+    sums, counts = B._histogram(block, {0: [[split]]}, packing)[0]
+    right = np.isin(rows[:, 2], split.right_bins)
+    for node, j in itertools.product((0, 1), range(4)):
+        for b in range(-1, bins.n_bins(j)):
+            some = (right == node) & (rows[:, j] == b)
+            assert sums[node, j, b + 1] == pytest.approx(residual[some].sum(), abs=1e-9)
+            assert counts[node, j, b + 1] == 2 * some.sum()
