@@ -15,6 +15,10 @@ from tripcast.llm.components import written
 from tripcast.llm.queries import VOCABULARY, read
 
 
+#: Passages of more than 50 words have at least about so many bytes.
+PASSAGE_BYTES = 200
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the base rules and the rules learned from labels keep.
 
@@ -34,11 +38,11 @@ def merge_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without the strings of 400 bytes that stand in another place too.
+    """Texts without the passages of 200 bytes or more that stand in another place too.
 
     A text that consists of such strings alone stays as an empty one.
     """
-    return repeated_spans.without_repeated_spans(docs).withColumn(
+    return repeated_spans.without_repeated_spans(docs, length=PASSAGE_BYTES).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

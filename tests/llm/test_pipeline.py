@@ -50,6 +50,18 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(r.n_tokens == len(r.token_ids) > 0 for r in coded)
 
 
+def test_passages_of_fifty_words_are_removed(spark):
+    # Made-up texts that share a passage of 51 short words, which has fewer than 400 bytes.
+    passage = " ".join(f"w{i * 37 % 101:03d}" for i in range(51))
+    own = [sentence(20, 80), sentence(21, 80), sentence(22, 80)]
+    texts = [f"{own[0]} {passage}", f"{passage} {own[1]}", own[2]]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_text(spark, docs, "").collect()}
+    assert 200 < len(passage) < 400
+    assert [found[i].strip() for i in range(3)] == own
+
+
 def test_pipeline_without_documents(spark, folder, tmp_path):
     root, _ = folder
     for name in ("documents", "benchmark", "labels"):
