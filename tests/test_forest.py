@@ -1,10 +1,13 @@
-"""Forests grown together, against plain loops."""
+"""Forests grown together, and boosted trees as tables, against plain loops."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tripcast.operators import boosting as B
 from tripcast.operators import forest as FO
 from tripcast.operators import models as MD
+from tripcast.operators import shap as SH
 from tripcast.plans import modelling as M
 from tripcast.plans import trees as T
 
@@ -56,3 +59,23 @@ def test_fold_forests_take_no_jobs_of_their_own(spark, small_dir):
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"forests-{len(left_out)}")))
     context.setLocalProperty("spark.jobGroup.id", None)
     assert jobs[0] == jobs[1]
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_tables_hold_what_the_leaves_add_up_to(spark, symmetric):
+    table = spark.range(900).select(
+        F.lit(0).alias("model_id"), F.when(F.col("id") % 11 > 0, F.col("id") % 37).cast("double").alias("a"),
+        (F.col("id") % 5).cast("double").alias("b"), (F.col("id") % 7).cast("double").alias("c"),
+        (F.col("id") % 37 * (F.col("id") % 5) + F.col("id") % 7).cast("double").alias("label"))
+    bins = B.fit_bins(table, ["a", "b", "c"], [False, not symmetric, False], 16, [0, 5, 0])
+    model = B.train_lockstep(table, bins, [B.BoostParams(12, 3, 0.3, 1.0, 1, symmetric)])[0]
+    leaves = [SH.leaves_from_boosted_tree(t) for t in model.trees]
+    places = np.array([r[0] for r in bins.binned(table).select("_bins").collect()])
+    tables = SH.shap_tables(leaves, B.table_widths(bins))
+    assert len(tables.tables) <= 7
+    found = np.zeros((900, 3))
+    for features, own in tables.places(places):
+        found[:, features] += own
+    assert np.allclose(found, SH.shap_matrix(leaves, places.astype(float), 3, 1.0))
+    scored = np.array([r[0] for r in B.score(model, table).select("y_pred").collect()])
+    assert np.allclose(scored, found.sum(axis=1) + model.base + SH.expected_value(leaves, 1.0))
